@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted layouts: ISO 'yyyy-MM-dd HH:mm:ss' (a 'T' may replace the space) and
-# US 'M/d/yyyy h:mm:ss AM/PM'.
-ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+# Accepted layouts: ISO 'yyyy-MM-dd HH:mm:ss' (a 'T' may replace the space, and
+# a fraction of a second up to microseconds may follow) and US
+# 'M/d/yyyy h:mm:ss AM/PM'.
+ISO_PATTERN = (
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]{1,6})?)$"
+)
 US_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) ([AP]M)$"
 
 # Calendar date, optionally followed by a space or 'T' and a time of day.
@@ -35,10 +38,11 @@ def parse_naive_timestamp(c: str | Column) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     iso_ok = c.rlike(ISO_PATTERN)
     y, mo, d = (_part(c, ISO_PATTERN, i) for i in (1, 2, 3))
-    h, mi, s = (_part(c, ISO_PATTERN, i) for i in (4, 5, 6))
+    h, mi = (_part(c, ISO_PATTERN, i) for i in (4, 5))
+    sec = F.regexp_extract(c, ISO_PATTERN, 6).try_cast("decimal(16,6)")
     iso = F.when(
-        iso_ok & _valid_time(h, mi, s),
-        F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(16,6)")),
+        iso_ok & _valid_time(h, mi, F.floor(sec)),
+        F.try_make_timestamp_ntz(y, mo, d, h, mi, sec),
     )
 
     us_ok = c.rlike(US_PATTERN)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from gridcast.operators import load as L
 from gridcast.sources.tables import new_output_dir, read_table
@@ -96,3 +97,46 @@ def ignored_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: lines read, complete and surviving, and the losses between."""
     return L.load_file_quality(raw_load(spark, tables_dir))
+
+
+# ------------------------------------------------------------ incremental merge
+
+def _month_key(ts: str = "timestamp"):
+    return (F.year(ts) * 100 + F.month(ts)).cast("int")
+
+
+def merge_clean_load(spark: SparkSession, store_path: str, new_raw: DataFrame) -> list[int]:
+    """Upsert newly arrived raw load lines into the stored clean table.
+
+    The store is partitioned by month (``ym`` = yyyymm). Only the months the
+    new lines touch are read, merged and replaced: the survivor per zone and
+    hour is again the first by source_file then line_no over stored and new
+    rows together, so the store always equals cleaning all files at once, and
+    merging the same files again changes nothing. The merged months are
+    checkpointed before they replace their partitions, which cuts the lineage
+    back to the files being replaced. Returns the months written.
+    """
+    cols = list(CLEAN_LOAD_SCHEMA.names)
+    new_clean = L.clean_load_series(new_raw).withColumn("ym", _month_key())
+    months = sorted(r["ym"] for r in new_clean.select("ym").distinct().collect())
+    if not months:
+        return []
+    try:
+        stored = spark.read.parquet(store_path).where(F.col("ym").isin(months)).select(*cols)
+    except AnalysisException:
+        stored = spark.createDataFrame([], CLEAN_LOAD_SCHEMA)
+    merged = L.dedupe_readings(stored.unionByName(new_clean.select(*cols)))
+    merged = merged.withColumn("ym", _month_key()).repartition("ym").checkpoint(eager=True)
+    (
+        merged.sortWithinPartitions("ym", "zone", "timestamp")
+        .write.partitionBy("ym")
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .parquet(store_path)
+    )
+    return months
+
+
+def read_clean_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The stored clean table without its month partition column."""
+    return spark.read.parquet(store_path).select(*CLEAN_LOAD_SCHEMA.names)

@@ -48,6 +48,3 @@ WEATHER_MONTH_SCHEMA = T.StructType(
     WEATHER_SCHEMA.fields
     + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
 )
-
-# Text layout of naive timestamps in every CSV the jobs write.
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"

@@ -1,6 +1,7 @@
 """Writers for forecasts, zone weather and period partitions, and their readers.
 
-All sinks write folders. Naive timestamps are written as ``yyyy-MM-dd HH:mm:ss``.
+All sinks write folders. Naive timestamps are written as ``yyyy-MM-dd HH:mm:ss``,
+with a fraction of a second only when the value has one, and read back exactly.
 The overwrite scope is set on each writer, never on the session: dynamic
 partition overwrite replaces only the partitions a write touches, static
 overwrite clears the whole table folder first.
@@ -12,33 +13,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridcast.schemas import CSV_TIMESTAMP_FORMAT, FORECAST_SCHEMA, WEATHER_SCHEMA
+from gridcast.schemas import FORECAST_SCHEMA, WEATHER_MONTH_SCHEMA, WEATHER_SCHEMA
 
 
-def _csv_writer(df: DataFrame):
-    return (
-        df.write.option("header", True)
-        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
-        .option("dateFormat", "yyyy-MM-dd")
+def _times_as_text(df: DataFrame, keep=()) -> DataFrame:
+    """Naive timestamps as their canonical text (whole seconds print without a fraction)."""
+    return df.select(
+        *[
+            F.col(f.name).cast("string").alias(f.name)
+            if isinstance(f.dataType, T.TimestampNTZType) and f.name not in keep
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
     )
 
 
-def _csv_reader(spark: SparkSession, schema: T.StructType):
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
-        .option("dateFormat", "yyyy-MM-dd")
+def _csv_writer(df: DataFrame, partition_cols=()):
+    return _times_as_text(df, keep=partition_cols).write.option("header", True).option(
+        "dateFormat", "yyyy-MM-dd"
     )
 
 
+def _csv_reader(spark: SparkSession, schema: T.StructType):
+    # No timestamp pattern: the reader's lenient parser takes the written text back exactly.
+    return spark.read.schema(schema).option("header", True).option("dateFormat", "yyyy-MM-dd")
+
+
 def write_forecast(forecast: DataFrame, path: str) -> None:
     """Store forecasts as CSV with a header, one partition per full date.
 
     Rewriting a date replaces only that date's partition.
     """
     (
-        _csv_writer(forecast.select("date", "zone", "timestamp", "pred_load_mw"))
+        _csv_writer(forecast.select("date", "zone", "timestamp", "pred_load_mw"), ("date",))
         .partitionBy("date")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -74,7 +81,7 @@ def write_month(weather: DataFrame, path: str) -> None:
     within each partition.
     """
     (
-        _csv_writer(weather.sortWithinPartitions("year", "month", "zone", "timestamp"))
+        _csv_writer(weather.sortWithinPartitions("year", "month", "zone", "timestamp"), ("year", "month"))
         .partitionBy("year", "month")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -84,11 +91,7 @@ def write_month(weather: DataFrame, path: str) -> None:
 
 def read_months(spark: SparkSession, path: str) -> DataFrame:
     """Read the year/month partitioned weather table back with declared types."""
-    schema = T.StructType(
-        WEATHER_SCHEMA.fields
-        + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
-    )
-    return _csv_reader(spark, schema).csv(path)
+    return _csv_reader(spark, WEATHER_MONTH_SCHEMA).csv(path)
 
 
 def write_periods(routed: DataFrame, path: str, overwrite: bool = False,
@@ -103,7 +106,7 @@ def write_periods(routed: DataFrame, path: str, overwrite: bool = False,
     """
     mode = "static" if overwrite else "dynamic"
     (
-        _csv_writer(routed.where(F.col(period_col).isNotNull()))
+        _csv_writer(routed.where(F.col(period_col).isNotNull()), (period_col,))
         .partitionBy(period_col)
         .mode("overwrite")
         .option("partitionOverwriteMode", mode)

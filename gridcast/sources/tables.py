@@ -15,15 +15,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Jobs that keep intermediate tables or write their results there need it set
-    to storage every executor can reach.
+    Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder.
+    Where neither is set, a folder under the session's warehouse directory is
+    used and made the checkpoint folder, so ``DataFrame.checkpoint`` works too.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        d = f"{warehouse}/_gridcast_work"
+        spark.sparkContext.setCheckpointDir(f"{d}/checkpoints")
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
