@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridcast.operators import forecast as FC
 from gridcast.operators import load as L
 from gridcast.operators.common import with_global_position
+from gridcast.plans import sqltext as sql
 from gridcast.plans.load import raw_load
 from gridcast.sources.profile import read_profile as read_stored_profile
 from gridcast.sources.profile import write_profile as store_profile
@@ -254,3 +255,82 @@ def predict_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = new_output_dir(spark, "profile")
     train(raw_load(spark, tables_dir), model)
     return answer_requests(forecast_requests(spark, tables_dir), read_stored_profile(spark, model))
+
+
+# ------------------------------------------------ DuckDB statements of results
+
+_P = sql.WITH_PROFILE
+
+WEEKLY_PROFILE_SQL = f"{_P}\nSELECT zone, day_of_week, hour, load_mean FROM profile"
+TRAIN_PROFILE_SQL = WEEKLY_PROFILE_SQL
+READ_PROFILE_SQL = WEEKLY_PROFILE_SQL
+WRITE_PROFILE_SQL = WEEKLY_PROFILE_SQL
+ZONE_HOUR_MEANS_SQL = f"{_P}\nSELECT zone, hour, fallback_zone_hour FROM zh"
+HOUR_MEANS_SQL = f"{_P}\nSELECT hour, fallback_hour FROM hh"
+DISTINCT_ZONES_SQL = f"{_P}\nSELECT DISTINCT zone FROM profile ORDER BY zone"
+PROFILE_GAPS_SQL = f"""{_P}
+SELECT zone, count(*) AS cells, 168 - count(*) AS missing_cells, 24 - count(DISTINCT hour) AS hours_without_cells
+FROM profile GROUP BY zone"""
+MISSING_FALLBACK_HOURS_SQL = f"""{_P}
+SELECT CAST(range AS INTEGER) AS hour FROM range(24) WHERE range NOT IN (SELECT hour FROM profile)"""
+
+_WITH_UNSEEN = "SELECT DISTINCT zone FROM profile UNION ALL SELECT 'UNSEEN'"
+
+
+def _day_rows(day: str) -> str:
+    return sql.forecast_rows(f"SELECT zone, DATE '{day}' AS date FROM ({_WITH_UNSEEN})", "date")
+
+
+FORECAST_GRID_SQL = f"""{_P}
+SELECT zone, date, timestamp, CAST(isodow(date) - 1 AS INTEGER) AS day_of_week, hour
+FROM ({_day_rows('2025-11-12')})"""
+LOOKUP_PROFILE_SQL = f"{_P}\nSELECT zone, timestamp, load_mean FROM ({_day_rows('2025-11-12')})"
+APPLY_FALLBACKS_SQL = f"{_P}\nSELECT zone, timestamp, pred, tier FROM ({_day_rows('2025-11-12')})"
+FORECAST_TIER_COUNTS_SQL = f"{_P}\nSELECT tier, count(*) AS rows FROM ({_day_rows('2025-11-12')}) GROUP BY tier"
+FINISH_FORECAST_SQL = f"""{_P}
+SELECT date, zone, timestamp, {sql.rounded('pred')} AS pred_load_mw FROM ({_day_rows('2025-11-17')})"""
+
+
+def _all_zone_rows(days: str) -> str:
+    return sql.forecast_rows(f"SELECT p.zone, d.date FROM (SELECT DISTINCT zone FROM profile) p, ({days}) d", "date")
+
+
+PREDICT_DAY_SQL = f"""{_P}
+SELECT date, zone, timestamp, {sql.rounded('pred')} AS pred_load_mw
+FROM ({_all_zone_rows("SELECT DATE '2025-11-12' AS date")})"""
+PREDICT_RANGE_SQL = f"""{_P}
+SELECT date, zone, timestamp, {sql.rounded('pred')} AS pred_load_mw
+FROM ({_all_zone_rows("SELECT CAST(range AS DATE) AS date FROM range(DATE '2025-11-01', DATE '2025-12-01', INTERVAL 1 DAY)")})"""
+WRITE_FORECAST_SQL = f"""{_P}
+SELECT date, zone, timestamp, {sql.rounded('pred')} AS pred_load_mw
+FROM ({_all_zone_rows("SELECT DATE '2025-11-12' AS date UNION ALL SELECT DATE '2025-11-17'")})"""
+
+_ZONE_LISTS = f"""
+lists AS (
+  SELECT request_id, target_date, zones,
+         list_filter(list_transform(string_split(zones, ','), lambda z: {sql.strip('z')}), lambda z: z <> '') AS lst
+  FROM forecast_requests
+),
+explicit AS (
+  SELECT request_id, CAST(unnest(range(len(lst))) AS INTEGER) AS zone_pos, unnest(lst) AS zone
+  FROM lists WHERE zones IS NOT NULL AND zones <> ''
+),
+all_zones AS (
+  SELECT zone, CAST(row_number() OVER (ORDER BY zone) - 1 AS INTEGER) AS zone_pos
+  FROM (SELECT DISTINCT zone FROM profile)
+),
+selected AS (
+  SELECT request_id, zone_pos, zone FROM explicit
+  UNION ALL
+  SELECT l.request_id, a.zone_pos, a.zone FROM lists l, all_zones a WHERE l.zones IS NULL OR l.zones = ''
+)"""
+
+SELECT_FORECAST_ZONES_SQL = f"{_P},{_ZONE_LISTS}\nSELECT request_id, zone_pos, zone FROM selected"
+
+PREDICT_REQUESTS_SQL = f"""{_P},{_ZONE_LISTS},
+dated AS (SELECT request_id, {sql.iso_date('target_date')} AS date FROM forecast_requests)
+SELECT request_id, zone_pos, date, zone, timestamp, {sql.rounded('pred')} AS pred_load_mw
+FROM ({sql.forecast_rows("SELECT s.request_id, s.zone_pos, s.zone, d.date FROM selected s JOIN dated d USING (request_id) WHERE d.date IS NOT NULL", "date")})"""
+
+REJECTED_REQUESTS_SQL = f"""
+SELECT request_id, target_date FROM forecast_requests WHERE ({sql.iso_date('target_date')}) IS NULL"""

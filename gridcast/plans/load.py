@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from gridcast.operators import load as L
+from gridcast.plans import sqltext as sql
 from gridcast.sources.tables import new_output_dir, read_table
 from gridcast.schemas import CLEAN_LOAD_SCHEMA, LINE_NO, SOURCE_FILE
 
@@ -140,3 +141,55 @@ def merge_clean_load(spark: SparkSession, store_path: str, new_raw: DataFrame) -
 def read_clean_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored clean table without its month partition column."""
     return spark.read.parquet(store_path).select(*CLEAN_LOAD_SCHEMA.names)
+
+
+# ------------------------------------------------ DuckDB statements of results
+
+READ_LOAD_FILES_SQL = "SELECT source_file, line_no, datetime_beginning_ept, load_area, mw FROM load_readings"
+
+PROJECT_LOAD_SQL = f"""
+SELECT source_file, line_no, datetime_beginning_ept AS timestamp, load_area AS zone,
+       {sql.decimal('mw')} AS load_mw
+FROM load_readings"""
+
+PARSE_LOAD_TIMESTAMPS_SQL = f"""
+SELECT source_file, line_no, {sql.naive_ts('datetime_beginning_ept')} AS timestamp FROM load_readings"""
+
+DROP_INCOMPLETE_LOAD_SQL = f"""WITH {sql.TYPED_LOAD}
+SELECT source_file, line_no, ts AS timestamp, load_area AS zone, load_mw
+FROM typed WHERE ts IS NOT NULL AND NOT zone_missing AND load_mw IS NOT NULL"""
+
+NORMALIZE_LOAD_AREAS_SQL = f"""
+SELECT source_file, line_no, upper({sql.strip('load_area')}) AS zone
+FROM load_readings WHERE NOT {sql.missing('load_area')}"""
+
+_CLEAN = "WITH " + ",".join([sql.TYPED_LOAD, sql.COMPLETE_LOAD, sql.CLEAN_LOAD])
+
+DEDUPE_READINGS_SQL = f"{_CLEAN}\nSELECT zone, timestamp, load_mw, source_file, line_no FROM clean"
+
+CLEAN_LOAD_SERIES_SQL = DEDUPE_READINGS_SQL
+
+ADD_LOAD_CALENDAR_SQL = f"""{_CLEAN}
+SELECT zone, timestamp, load_mw, CAST(isodow(timestamp) - 1 AS INTEGER) AS day_of_week,
+       CAST(hour(timestamp) AS INTEGER) AS hour FROM clean"""
+
+LOAD_SPAN_SQL = f"WITH {sql.SPAN}\nSELECT start_date, end_date FROM span"
+
+QUARANTINE_LOAD_ROWS_SQL = f"""WITH {sql.TYPED_LOAD}
+SELECT source_file, line_no, datetime_beginning_ept, load_area, mw,
+       CASE WHEN ts IS NULL THEN 'bad_timestamp' WHEN zone_missing THEN 'missing_zone' ELSE 'bad_load' END AS reason
+FROM typed WHERE ts IS NULL OR zone_missing OR load_mw IS NULL"""
+
+IGNORED_CORRECTIONS_SQL = f"""{_CLEAN}
+SELECT r.source_file, r.line_no, r.zone, r.timestamp, r.load_mw,
+       c.source_file AS kept_source_file, c.load_mw AS kept_load_mw, r.load_mw <> c.load_mw AS differs
+FROM ranked r JOIN clean c ON c.zone = r.zone AND c.timestamp = r.timestamp
+WHERE r.rn > 1"""
+
+LOAD_FILE_QUALITY_SQL = f"""{_CLEAN}
+SELECT f.source_file, f.raw_rows,
+       coalesce(c.n, 0) AS complete_rows, coalesce(k.n, 0) AS kept_rows,
+       f.raw_rows - coalesce(c.n, 0) AS dropped_rows, coalesce(c.n, 0) - coalesce(k.n, 0) AS superseded_rows
+FROM (SELECT source_file, count(*) AS raw_rows FROM load_readings GROUP BY 1) f
+LEFT JOIN (SELECT source_file, count(*) AS n FROM complete GROUP BY 1) c USING (source_file)
+LEFT JOIN (SELECT source_file, count(*) AS n FROM clean GROUP BY 1) k USING (source_file)"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import periods as PR
+from gridcast.plans import sqltext as sql
 from gridcast.sources import sinks
 from gridcast.sources.tables import new_output_dir, read_table
 
@@ -126,3 +127,23 @@ def split_weather_periods_replace(spark: SparkSession, tables_dir: str) -> DataF
 def write_period_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The split's period folders read back, period as text."""
     return _split(spark, tables_dir, overwrite=False)
+
+
+# ------------------------------------------------ DuckDB statements of results
+
+_R = f"WITH {sql.EXPORT_ROUTED}"
+_COLS = "timestamp, zone, temp, dwpt, rhum, prcp, wspd, pres, coco, update_time, note"
+
+SCAN_WEATHER_EXPORT_SQL = "SELECT * FROM weather_extract"
+DETECT_TIME_COLUMN_SQL = "SELECT 'obs_time' AS source_column"
+PARSE_EXPORT_TIMESTAMPS_SQL = f"{_R}\nSELECT * FROM parsed"
+DROP_UNTIMED_EXPORT_ROWS_SQL = f"{_R}\nSELECT * FROM readable"
+ADD_ROUTING_CALENDAR_SQL = f"""{_R}
+SELECT *, CAST(year(timestamp) AS INTEGER) AS year, CAST(month(timestamp) AS INTEGER) AS month FROM readable"""
+ASSIGN_WEATHER_PERIOD_SQL = f"{_R}\nSELECT * FROM routed"
+PERIOD_SUMMARY_SQL = f"{_R}\nSELECT period, count(*) AS rows FROM routed GROUP BY period"
+UNROUTED_WEATHER_ROWS_SQL = f"{_R}\nSELECT * EXCLUDE (period) FROM routed WHERE period IS NULL"
+SPLIT_WEATHER_PERIODS_SQL = f"{_R}\nSELECT {_COLS}, period FROM routed WHERE period IS NOT NULL"
+SPLIT_WEATHER_PERIODS_REPLACE_SQL = SPLIT_WEATHER_PERIODS_SQL
+WRITE_PERIOD_FILES_SQL = SPLIT_WEATHER_PERIODS_SQL
+STREAM_PERIOD_SPLIT_SQL = SPLIT_WEATHER_PERIODS_SQL

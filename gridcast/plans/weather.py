@@ -18,6 +18,7 @@ from pyspark.sql.utils import AnalysisException
 from gridcast.operators import load as L
 from gridcast.operators import periods as PR
 from gridcast.operators import weather as W
+from gridcast.plans import sqltext as sql
 from gridcast.plans.load import raw_load
 from gridcast.plans.periods import split_periods
 from gridcast.schemas import WEATHER_SCHEMA
@@ -272,3 +273,68 @@ def backfill_and_split(spark: SparkSession, tables_dir: str) -> DataFrame:
                   read_table(spark, tables_dir, "split_periods"))
     return sinks.read_periods(spark, periods_dir, WEATHER_SCHEMA).select(*WEATHER_SCHEMA.names, "period")
 
+
+
+# ------------------------------------------------ DuckDB statements of results
+
+READ_ZONE_COORDS_SQL = f"WITH {sql.ZONES}\nSELECT zone, lat, lon FROM zones"
+ZONE_COORD_ISSUES_SQL = f"WITH {sql.ZONES}\nSELECT zone, coords_json, issue FROM checked WHERE issue IS NOT NULL"
+MATCH_SITES_SQL = f"WITH {sql.ZONES},{sql.matches(50.0)}\nSELECT zone, site_id, distance_km FROM matches"
+
+_OBS = "site_id, obs_time, temp, dwpt, rhum, prcp, wspd, pres, coco, snow, wdir, wpgt, tsun, loaded_at"
+
+FILTER_WEATHER_DAYS_SQL = f"""
+SELECT {_OBS} FROM weather_obs
+WHERE obs_time >= TIMESTAMP '2025-11-03 00:00:00' AND obs_time < TIMESTAMP '2025-11-10 00:00:00'"""
+
+FILTER_WEATHER_MONTH_SQL = f"""
+SELECT {_OBS} FROM weather_obs
+WHERE obs_time >= TIMESTAMP '2025-11-01 00:00:00' AND obs_time < TIMESTAMP '2025-12-01 00:00:00'"""
+
+_MATCHED = f"WITH {sql.ZONES},{sql.matches(50.0)}"
+
+PROJECT_ZONE_WEATHER_SQL = f"""{_MATCHED}
+SELECT {sql.WEATHER_COLS} FROM weather_obs o JOIN matches m ON m.site_id = o.site_id"""
+
+
+def _window_sql(lo: str, hi: str, extra: str = "") -> str:
+    return f"""{_MATCHED}
+SELECT {sql.WEATHER_COLS}{extra} FROM weather_obs o JOIN matches m ON m.site_id = o.site_id
+WHERE o.obs_time >= TIMESTAMP '{lo}' AND o.obs_time < TIMESTAMP '{hi}'"""
+
+
+_YM = ", CAST(year(o.obs_time) AS INTEGER) AS year, CAST(month(o.obs_time) AS INTEGER) AS month"
+
+ZONE_WEATHER_SQL = _window_sql("2025-11-03 00:00:00", "2025-11-10 00:00:00")
+REFRESH_MONTH_SQL = _window_sql("2025-11-01 00:00:00", "2025-12-01 00:00:00", _YM)
+WRITE_WEATHER_MONTH_SQL = _window_sql("2025-10-01 00:00:00", "2025-12-01 00:00:00", _YM)
+REBUILD_WEATHER_MONTHS_SQL = _window_sql("2016-01-01 00:00:00", "2026-01-01 00:00:00", _YM)
+STREAM_ZONE_WEATHER_SQL = REBUILD_WEATHER_MONTHS_SQL
+
+BACKFILL_WEATHER_SQL = f"{sql.WITH_SPAN_WEATHER}\nSELECT * FROM span_weather"
+SORT_ZONE_SERIES_SQL = f"{sql.WITH_SPAN_WEATHER}\nSELECT * FROM span_weather ORDER BY zone, timestamp"
+WRITE_WEATHER_EXTRACT_SQL = BACKFILL_WEATHER_SQL
+
+BACKFILL_WEATHER_OVERRIDE_SQL = f"""WITH {sql.ZONES},{sql.matches(50.0)},{sql.SPAN}
+SELECT {sql.WEATHER_COLS}
+FROM weather_obs o JOIN matches m ON m.site_id = o.site_id, span
+WHERE o.obs_time >= TIMESTAMP '2025-01-01 00:00:00'
+  AND o.obs_time < CAST(span.end_date AS TIMESTAMP) + INTERVAL 1 DAY"""
+
+ZONE_COVERAGE_SQL = f"""{sql.WITH_SPAN_WEATHER}
+SELECT e.zone, coalesce(w.n, 0) AS rows,
+       CASE WHEN c.issue IS NOT NULL THEN 'invalid_coords' WHEN coalesce(w.n, 0) > 0 THEN 'ok' ELSE 'no_data' END AS status
+FROM entries e JOIN checked c USING (zone)
+LEFT JOIN (SELECT zone, count(*) AS n FROM span_weather GROUP BY zone) w USING (zone)"""
+
+ZONES_WITHOUT_WEATHER_SQL = f"SELECT zone, status FROM ({ZONE_COVERAGE_SQL}) WHERE status <> 'ok'"
+
+DERIVE_PERIODS_FROM_MONTHS_SQL = f"""{_MATCHED}
+SELECT {sql.WEATHER_COLS}, p.label AS period
+FROM weather_obs o JOIN matches m ON m.site_id = o.site_id
+JOIN split_periods p ON o.obs_time >= p.start_ts AND o.obs_time < p.end_ts
+WHERE o.obs_time >= TIMESTAMP '2016-01-01 00:00:00' AND o.obs_time < TIMESTAMP '2026-01-01 00:00:00'"""
+
+BACKFILL_AND_SPLIT_SQL = f"""{sql.WITH_SPAN_WEATHER}
+SELECT w.*, p.label AS period FROM span_weather w
+JOIN split_periods p ON w.timestamp >= p.start_ts AND w.timestamp < p.end_ts"""

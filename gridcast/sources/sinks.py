@@ -34,9 +34,32 @@ def _csv_writer(df: DataFrame, partition_cols=()):
     )
 
 
-def _csv_reader(spark: SparkSession, schema: T.StructType):
-    # No timestamp pattern: the reader's lenient parser takes the written text back exactly.
-    return spark.read.schema(schema).option("header", True).option("dateFormat", "yyyy-MM-dd")
+# Stand-in for a quoted empty field while reading, so '' and null stay apart.
+_EMPTY_MARK = "\u0001"
+
+
+def _read_csv(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """Read written CSV back with ``schema``.
+
+    No timestamp pattern is set, so the lenient parser takes the written text
+    back exactly. A null is written as an empty field and an empty string as
+    a quoted empty field; the reader keeps the two apart.
+    """
+    df = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("emptyValue", _EMPTY_MARK)
+        .csv(path)
+    )
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
 
 
 def write_forecast(forecast: DataFrame, path: str) -> None:
@@ -55,7 +78,7 @@ def write_forecast(forecast: DataFrame, path: str) -> None:
 
 def read_forecast(spark: SparkSession, path: str) -> DataFrame:
     """Read stored forecasts back with their declared types."""
-    return _csv_reader(spark, FORECAST_SCHEMA).csv(path).select(*FORECAST_SCHEMA.names)
+    return _read_csv(spark, FORECAST_SCHEMA, path).select(*FORECAST_SCHEMA.names)
 
 
 def write_weather(weather: DataFrame, path: str) -> None:
@@ -70,7 +93,7 @@ def write_weather(weather: DataFrame, path: str) -> None:
 
 def read_weather(spark: SparkSession, path: str, schema: T.StructType = WEATHER_SCHEMA) -> DataFrame:
     """Read a stored zone weather extract with its declared types."""
-    return _csv_reader(spark, schema).csv(path)
+    return _read_csv(spark, schema, path)
 
 
 def write_month(weather: DataFrame, path: str) -> None:
@@ -91,7 +114,7 @@ def write_month(weather: DataFrame, path: str) -> None:
 
 def read_months(spark: SparkSession, path: str) -> DataFrame:
     """Read the year/month partitioned weather table back with declared types."""
-    return _csv_reader(spark, WEATHER_MONTH_SCHEMA).csv(path)
+    return _read_csv(spark, WEATHER_MONTH_SCHEMA, path)
 
 
 def write_periods(routed: DataFrame, path: str, overwrite: bool = False,
@@ -118,4 +141,4 @@ def read_periods(spark: SparkSession, path: str, data_schema: T.StructType,
                  period_col: str = "period") -> DataFrame:
     """Read period partitions back with the period as text (never inferred as a number)."""
     schema = T.StructType(list(data_schema.fields) + [T.StructField(period_col, T.StringType())])
-    return _csv_reader(spark, schema).csv(path)
+    return _read_csv(spark, schema, path)
