@@ -1,8 +1,10 @@
 """Strict, time-zone independent parsing of wall-clock date-times.
 
-Values are built with ``try_make_timestamp_ntz`` from regex-extracted parts, so
-the session time zone never shifts a value (a local 02:00 that a spring clock
-change skips stays 02:00) and impossible dates such as 2025-02-30 become null.
+A strict pattern check decides the layout; the value itself comes from a cast
+to ``timestamp_ntz``, which never consults the session time zone (a local
+02:00 that a spring clock change skips stays 02:00) and gives null for
+impossible dates such as 2025-02-30. The US layout is rewritten to ISO text
+and its 12-hour clock is shifted with ``timestamp_add`` on the naive value.
 """
 
 from __future__ import annotations
@@ -13,10 +15,8 @@ from pyspark.sql import functions as F
 # Accepted layouts: ISO 'yyyy-MM-dd HH:mm:ss' (a 'T' may replace the space, and
 # a fraction of a second up to microseconds may follow) and US
 # 'M/d/yyyy h:mm:ss AM/PM'.
-ISO_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]{1,6})?)$"
-)
-US_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) ([AP]M)$"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+US_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) (0?[1-9]|1[0-2]):([0-9]{2}):([0-9]{2}) ([AP])M$"
 
 # Calendar date, optionally followed by a space or 'T' and a time of day.
 ISO_DATE_PATTERN = (
@@ -25,44 +25,24 @@ ISO_DATE_PATTERN = (
 )
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).try_cast("int")
-
-
-def _valid_time(h: Column, m: Column, s: Column) -> Column:
-    return (h <= 23) & (m <= 59) & (s <= 59)
-
-
 def parse_naive_timestamp(c: str | Column) -> Column:
     """Parse ISO or US AM/PM text into ``timestamp_ntz``; anything else is null."""
     c = F.col(c) if isinstance(c, str) else c
-    iso_ok = c.rlike(ISO_PATTERN)
-    y, mo, d = (_part(c, ISO_PATTERN, i) for i in (1, 2, 3))
-    h, mi = (_part(c, ISO_PATTERN, i) for i in (4, 5))
-    sec = F.regexp_extract(c, ISO_PATTERN, 6).try_cast("decimal(16,6)")
-    iso = F.when(
-        iso_ok & _valid_time(h, mi, F.floor(sec)),
-        F.try_make_timestamp_ntz(y, mo, d, h, mi, sec),
-    )
-
-    us_ok = c.rlike(US_PATTERN)
-    um, ud, uy = (_part(c, US_PATTERN, i) for i in (1, 2, 3))
-    uh, umi, us = (_part(c, US_PATTERN, i) for i in (4, 5, 6))
-    pm = F.regexp_extract(c, US_PATTERN, 7) == "PM"
-    hour24 = F.when(uh == 12, F.lit(0)).otherwise(uh) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    us_ts = F.when(
-        us_ok & (uh >= 1) & (uh <= 12) & (umi <= 59) & (us <= 59),
-        F.try_make_timestamp_ntz(uy, um, ud, hour24, umi, us.cast("decimal(16,6)")),
-    )
-    return F.coalesce(iso, us_ts)
+    iso = F.when(c.rlike(ISO_PATTERN), c.try_cast("timestamp_ntz"))
+    # '3/9/2025 2:05:00 PM' -> '2025-3-9 2:05:00', then moved to the 24-hour clock:
+    # 12 AM is hour 0, PM adds 12 hours except at 12 PM.
+    clock = F.regexp_replace(c, US_PATTERN, "$3-$1-$2 $4:$5:$6").try_cast("timestamp_ntz")
+    twelve = F.substring_index(F.substring_index(c, ":", 1), " ", -1).isin("12", "012")
+    pm = F.substring(c, -2, 1) == "P"
+    shift = F.when(pm, F.lit(12)).otherwise(F.lit(0)) - F.when(twelve, F.lit(12)).otherwise(F.lit(0))
+    us = F.when(c.rlike(US_PATTERN), F.timestamp_add("HOUR", shift, clock))
+    return F.coalesce(iso, us)
 
 
 def parse_iso_date(c: str | Column) -> Column:
     """Parse 'yyyy-MM-dd' (optionally followed by a time, which is ignored) to a date."""
     c = F.col(c) if isinstance(c, str) else c
-    y, mo, d = (_part(c, ISO_DATE_PATTERN, i) for i in (1, 2, 3))
-    day = F.try_make_timestamp_ntz(y, mo, d, F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
-    return F.when(c.rlike(ISO_DATE_PATTERN), day.cast("date"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.substring(c, 1, 10).try_cast("date"))
 
 
 def ntz_literal(value) -> Column:
