@@ -38,26 +38,35 @@ def _csv_writer(df: DataFrame, partition_cols=()):
 _EMPTY_MARK = "\u0001"
 
 
-def _read_csv(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
-    """Read written CSV back with ``schema``.
-
-    No timestamp pattern is set, so the lenient parser takes the written text
-    back exactly. A null is written as an empty field and an empty string as
-    a quoted empty field; the reader keeps the two apart.
+def _read_csv(spark: SparkSession, schema: T.StructType, path: str, partition_cols=()) -> DataFrame:
+    """Read written CSV back, binding columns by their header names.
+
+    Declared types apply by name; columns a write didn't have are absent, and
+    partition columns take their declared type (a folder named '2018' stays
+    text when declared text). No timestamp pattern is set, so the lenient
+    parser takes the written text back exactly. A null is written as an empty
+    field and an empty string as a quoted empty field; the reader keeps the
+    two apart.
     """
+    declared = {f.name: f for f in schema.fields}
+    header = [c for c in spark.read.option("header", True).csv(path).columns if c not in partition_cols]
+    fields = [declared.get(c, T.StructField(c, T.StringType())) for c in header]
+    fields += [declared.get(c, T.StructField(c, T.StringType())) for c in partition_cols]
     df = (
-        spark.read.schema(schema)
+        spark.read.schema(T.StructType(fields))
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("emptyValue", _EMPTY_MARK)
         .csv(path)
     )
+    present = [f for f in schema.fields if f.name in df.columns]
+    present += [f for f in df.schema.fields if f.name not in declared]
     return df.select(
         *[
             F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
             if isinstance(f.dataType, T.StringType)
             else F.col(f.name)
-            for f in df.schema.fields
+            for f in present
         ]
     )
 
@@ -78,7 +87,7 @@ def write_forecast(forecast: DataFrame, path: str) -> None:
 
 def read_forecast(spark: SparkSession, path: str) -> DataFrame:
     """Read stored forecasts back with their declared types."""
-    return _read_csv(spark, FORECAST_SCHEMA, path).select(*FORECAST_SCHEMA.names)
+    return _read_csv(spark, FORECAST_SCHEMA, path, ("date",)).select(*FORECAST_SCHEMA.names)
 
 
 def write_weather(weather: DataFrame, path: str) -> None:
@@ -114,7 +123,7 @@ def write_month(weather: DataFrame, path: str) -> None:
 
 def read_months(spark: SparkSession, path: str) -> DataFrame:
     """Read the year/month partitioned weather table back with declared types."""
-    return _read_csv(spark, WEATHER_MONTH_SCHEMA, path)
+    return _read_csv(spark, WEATHER_MONTH_SCHEMA, path, ("year", "month"))
 
 
 def write_periods(routed: DataFrame, path: str, overwrite: bool = False,
@@ -141,4 +150,4 @@ def read_periods(spark: SparkSession, path: str, data_schema: T.StructType,
                  period_col: str = "period") -> DataFrame:
     """Read period partitions back with the period as text (never inferred as a number)."""
     schema = T.StructType(list(data_schema.fields) + [T.StructField(period_col, T.StringType())])
-    return _read_csv(spark, schema, path)
+    return _read_csv(spark, schema, path, (period_col,))
