@@ -8,7 +8,7 @@ from gridcast.functions.text import (
     is_decimal_text,
     strip_unicode,
 )
-from gridcast.functions.timeparse import parse_naive_timestamp, parse_iso_date, ntz_literal
+from gridcast.functions.timeparse import parse_naive_timestamp, parse_iso_date, ntz_literal, hour_start
 from gridcast.functions.geo import haversine_km, EARTH_RADIUS_KM
 
 __all__ = [
@@ -21,6 +21,7 @@ __all__ = [
     "parse_naive_timestamp",
     "parse_iso_date",
     "ntz_literal",
+    "hour_start",
     "haversine_km",
     "EARTH_RADIUS_KM",
 ]

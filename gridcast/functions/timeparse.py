@@ -60,3 +60,13 @@ def ntz_literal(value) -> Column:
     else:
         text = str(value)
     return F.lit(text).cast("timestamp_ntz")
+
+
+def hour_start(c: str | Column) -> Column:
+    """The wall-clock hour a ``timestamp_ntz`` falls in, still ``timestamp_ntz``.
+
+    Built from the calendar fields (``date_trunc`` would return a zoned
+    timestamp and let the session time zone move hours near clock changes).
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

@@ -2,6 +2,7 @@
 
 Each zone's coordinates are matched to the nearest station within a distance
 limit; the zone's series is that station's observations in a time window.
+Point weather instead blends the few best stations around the zone's point.
 Matching works on spatial cells so that zones are compared only with stations
 that can be close enough, and the observations never enter the distance join.
 """
@@ -11,10 +12,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions import EARTH_RADIUS_KM, haversine_km, ntz_literal
+from gridcast.functions import EARTH_RADIUS_KM, haversine_km, hour_start, ntz_literal
 from gridcast.schemas import WEATHER_MEASURES
 
 KM_PER_DEG_LAT = math.pi * EARTH_RADIUS_KM / 180.0
@@ -42,22 +43,23 @@ def _cell_of(lon: F.Column, n: F.Column) -> F.Column:
     return F.pmod(F.floor((lon + 180.0) / (F.lit(360.0) / n)).cast("int"), n)
 
 
-def match_sites(zones: DataFrame, sites: DataFrame, max_km: float = 50.0,
-                key: str = "zone") -> DataFrame:
-    """Nearest site per zone entry within ``max_km`` (inclusive); ties to the lowest site_id.
+def nearby_sites(zones: DataFrame, sites: DataFrame, max_km: float, key: str = "zone",
+                 site_cols=()) -> DataFrame:
+    """Every (zone entry, site) pair no more than ``max_km`` apart, with ``distance_km``.
 
     ``zones`` has ``key``, ``lat``, ``lon`` (other columns are carried);
-    ``sites`` has ``site_id``, ``lat``, ``lon``. Entries with no site in range
-    get no row. Both sides are keyed by (latitude band, longitude cell); each
-    zone probes its own and the eight neighbouring cells, and the exact
-    great-circle distance decides.
+    ``sites`` has ``site_id``, ``lat``, ``lon`` and the ``site_cols`` asked for.
+    Both sides are keyed by (latitude band, longitude cell); each zone probes
+    its own and the eight neighbouring cells, and the exact great-circle
+    distance decides. Work grows with the pairs that are nearly in range, never
+    with zones times sites.
     """
     if max_km is None or max_km <= 0:
-        raise ValueError("match_sites needs a positive distance limit in km")
+        raise ValueError("site matching needs a positive distance limit in km")
     dlat = _band_height(max_km)
 
     s = sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        "site_id", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon")
+        "site_id", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), *site_cols
     )
     s = s.withColumn("band", F.floor(F.col("s_lat") / dlat).cast("int"))
     s = s.withColumn("cell", _cell_of(F.col("s_lon"), _lon_cells(F.col("band"), dlat, max_km)))
@@ -77,9 +79,20 @@ def match_sites(zones: DataFrame, sites: DataFrame, max_km: float = 50.0,
         ),
     ).drop("_zband", "_n", "_zcell")
 
-    cand = z.join(s, ["band", "cell"]).withColumn(
+    pairs = z.join(s, ["band", "cell"]).withColumn(
         "distance_km", haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"))
-    ).where(F.col("distance_km") <= max_km)
+    )
+    return pairs.where(F.col("distance_km") <= max_km).drop("band", "cell", "s_lat", "s_lon")
+
+
+def match_sites(zones: DataFrame, sites: DataFrame, max_km: float = 50.0,
+                key: str = "zone") -> DataFrame:
+    """Nearest site per zone entry within ``max_km`` (inclusive); ties to the lowest site_id.
+
+    Entries with no site in range get no row; see ``nearby_sites`` for how
+    candidate pairs are found.
+    """
+    cand = nearby_sites(zones, sites, max_km, key)
     carried = [c for c in zones.columns if c not in (key, "lat", "lon")]
     best = cand.groupBy(key, *carried).agg(
         F.min(F.struct("distance_km", "site_id")).alias("best")
@@ -89,6 +102,98 @@ def match_sites(zones: DataFrame, sites: DataFrame, max_km: float = 50.0,
     )
 
 
+# Defaults of the public weather provider's point model, which blends the
+# stations around a point: search radius (km), stations blended, altitude band
+# around the point (m), score weights of distance and of altitude, and the
+# temperature lapse rate (degrees C per metre of altitude).
+POINT_RADIUS_KM = 35.0
+POINT_MAX_STATIONS = 4
+POINT_ALT_RANGE_M = 350.0
+POINT_WEIGHT_DIST = 0.6
+POINT_WEIGHT_ALT = 0.4
+LAPSE_RATE_C_PER_M = 0.0065
+
+
+def point_sites(zones: DataFrame, sites: DataFrame, radius_km: float = POINT_RADIUS_KM,
+                max_stations: int = POINT_MAX_STATIONS, alt_range_m: float = POINT_ALT_RANGE_M,
+                weight_dist: float = POINT_WEIGHT_DIST, weight_alt: float = POINT_WEIGHT_ALT,
+                elevation_col: str = "elevation_m") -> DataFrame:
+    """The stations blended into each zone's point weather, best first.
+
+    The point's altitude is the mean elevation of its ``max_stations`` nearest
+    stations within ``radius_km`` (stations without an elevation don't count).
+    Stations whose elevation is within ``alt_range_m`` of it are scored
+    ``(1 - distance/radius) * weight_dist + (1 - |altitude gap|/alt_range) * weight_alt``
+    and the best ``max_stations`` are kept (ties: nearer, then lower site_id).
+    Result: zone, site_id, rank (1 = best), distance_km, elevation_m,
+    point_alt_m, score. The windows run per zone over its nearby stations only.
+    """
+    cand = nearby_sites(
+        zones.select("zone", "lat", "lon"), sites, radius_km,
+        site_cols=(F.col(elevation_col).cast("double").alias("elevation_m"),),
+    ).select("zone", "site_id", "distance_km", "elevation_m")
+    by_distance = Window.partitionBy("zone").orderBy("distance_km", "site_id")
+    nearest = F.row_number().over(by_distance) <= max_stations
+    cand = cand.withColumn(
+        "point_alt_m", F.avg(F.when(nearest, F.col("elevation_m"))).over(Window.partitionBy("zone"))
+    )
+    gap = F.abs(F.col("point_alt_m") - F.col("elevation_m"))
+    kept = cand.where(gap < alt_range_m).withColumn(
+        "score",
+        (1 - F.col("distance_km") / radius_km) * weight_dist + (1 - gap / alt_range_m) * weight_alt,
+    )
+    by_score = Window.partitionBy("zone").orderBy(F.desc("score"), "distance_km", "site_id")
+    ranked = kept.withColumn("rank", F.row_number().over(by_score))
+    return ranked.where(F.col("rank") <= max_stations).select(
+        "zone", "site_id", "rank", "distance_km", "elevation_m", "point_alt_m", "score"
+    )
+
+
+def point_weather(obs: DataFrame, picks: DataFrame, method: str = "nearest",
+                  lapse_rate: float = LAPSE_RATE_C_PER_M, time_col: str = "obs_time",
+                  broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Hourly weather at each zone's point from its picked stations.
+
+    Observations are placed in the hour they fall in. Temperatures are moved
+    to the point's altitude with ``lapse_rate``. With ``method="nearest"``
+    each measure of an hour comes from the best-ranked station that has it
+    (then the earliest observation, then the earliest load); with
+    ``"weighted"`` it is the score-weighted mean of the stations that have it.
+    Values are rounded to one decimal, half to even. Missing and NaN values
+    don't count. Result: timestamp, zone and the standard measures present.
+
+    The picks (a few rows per zone) are broadcast after a row-count check, so
+    observations, hot stations included, are joined without a shuffle; the
+    aggregation per zone and hour combines map-side first.
+    """
+    if method not in ("nearest", "weighted"):
+        raise ValueError(f"unknown blending method: {method!r}")
+    p = picks.select(
+        "site_id", "zone", "rank", "score",
+        (F.lit(lapse_rate) * (F.col("elevation_m") - F.col("point_alt_m"))).alias("_temp_shift"),
+    )
+    p = F.broadcast(p) if p.count() <= broadcast_rows else p
+    joined = obs.join(p, "site_id").withColumn("_hour", hour_start(time_col))
+    present = [m for m in WEATHER_MEASURES if m in obs.columns]
+    order = [F.col("rank"), F.col(time_col)] + ([F.col("loaded_at")] if "loaded_at" in obs.columns else [])
+
+    def value(m: str) -> F.Column:
+        v = F.col(m).cast("double")
+        return v + F.col("_temp_shift") if m == "temp" else v
+
+    aggs = []
+    for m in present:
+        v = value(m)
+        ok = v.isNotNull() & ~F.isnan(v)
+        if method == "nearest":
+            blended = F.min(F.when(ok, F.struct(*order, v.alias("v")))).getField("v")
+        else:
+            blended = F.try_divide(F.sum(F.when(ok, F.col("score") * v)), F.sum(F.when(ok, F.col("score"))))
+        aggs.append(F.bround(blended, 1).alias(m))
+    out = joined.groupBy("zone", "_hour").agg(*aggs)
+    return out.select(F.col("_hour").alias("timestamp"), F.col("zone").cast("string").alias("zone"), *present)
+
+
 def day_window(start: dt.date, end: dt.date) -> tuple[dt.datetime, dt.datetime]:
     """Half-open window covering whole days from ``start`` through ``end``."""
     lo = dt.datetime(start.year, start.month, start.day)

@@ -192,6 +192,15 @@ def zone_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract(entries, sites, obs, dt.datetime(2025, 11, 3), dt.datetime(2025, 11, 10))
 
 
+def point_weather_interpolated(spark: SparkSession, tables_dir: str, method: str = "nearest") -> DataFrame:
+    """Hourly weather at each zone's own point over all observations, blended
+    from up to four stations within 35 km, temperatures moved to the point's
+    altitude. Zones sharing a point each get their own series."""
+    entries, sites, obs = _inputs(spark, tables_dir)
+    picks = W.point_sites(parse_zone_coords(entries), sites)
+    return W.point_weather(obs, picks, method=method)
+
+
 def _backfill(spark: SparkSession, tables_dir: str, start=None, end=None) -> WeatherRun:
     entries, sites, obs = _inputs(spark, tables_dir)
     raw = None if (start and end) else raw_load(spark, tables_dir)
@@ -338,3 +347,41 @@ WHERE o.obs_time >= TIMESTAMP '2016-01-01 00:00:00' AND o.obs_time < TIMESTAMP '
 BACKFILL_AND_SPLIT_SQL = f"""{sql.WITH_SPAN_WEATHER}
 SELECT w.*, p.label AS period FROM span_weather w
 JOIN split_periods p ON w.timestamp >= p.start_ts AND w.timestamp < p.end_ts"""
+
+# Point weather: candidate stations within 35 km, the point's altitude from the
+# four nearest, an altitude band of 350 m, the distance/altitude score, the best
+# four; each hourly measure from the best station that has it.
+POINT_WEATHER_INTERPOLATED_SQL = f"""WITH {sql.ZONES},
+near AS (
+  SELECT z.zone, s.site_id, CAST(s.elevation_m AS DOUBLE) AS elevation_m,
+         2 * 6371.0 * asin(sqrt(least(1.0, greatest(0.0,
+             pow(sin(radians(s.lat - z.lat) / 2), 2)
+             + cos(radians(z.lat)) * cos(radians(s.lat)) * pow(sin(radians(s.lon - z.lon) / 2), 2))))) AS d
+  FROM zones z CROSS JOIN weather_sites s
+  WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL
+),
+inrange AS (
+  SELECT *, row_number() OVER (PARTITION BY zone ORDER BY d, site_id) AS nearest FROM near WHERE d <= 35.0
+),
+alt AS (
+  SELECT *, avg(CASE WHEN nearest <= 4 THEN elevation_m END) OVER (PARTITION BY zone) AS point_alt FROM inrange
+),
+scored AS (
+  SELECT *, (1 - d / 35.0) * 0.6 + (1 - abs(point_alt - elevation_m) / 350.0) * 0.4 AS score
+  FROM alt WHERE abs(point_alt - elevation_m) < 350.0
+),
+picks AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY zone ORDER BY score DESC, d, site_id) AS rank FROM scored
+  ) WHERE rank <= 4
+),
+obs AS (
+  SELECT p.zone, p.rank, o.obs_time, o.loaded_at, date_trunc('hour', o.obs_time) AS hour,
+         o.temp + 0.0065 * (p.elevation_m - p.point_alt) AS temp,
+         o.dwpt, o.rhum, o.prcp, o.wspd, o.pres, o.coco
+  FROM weather_obs o JOIN picks p ON p.site_id = o.site_id
+)
+SELECT hour AS timestamp, zone,
+{",".join(f"""
+  round_even(min({{'r': rank, 't': obs_time, 'l': loaded_at, 'v': {m}}}) FILTER (WHERE {m} IS NOT NULL AND NOT isnan({m})).v, 1) AS {m}""" for m in ("temp", "dwpt", "rhum", "prcp", "wspd", "pres", "coco"))}
+FROM obs GROUP BY hour, zone"""
