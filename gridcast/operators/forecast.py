@@ -77,21 +77,31 @@ def split_zone_text(requests: DataFrame, id_col: str = "request_id", zones_col:
 
 
 def select_zones(requests: DataFrame, profile: DataFrame, id_col: str = "request_id",
-                 zones_col: str = "zones") -> DataFrame:
+                 zones_col: str = "zones", broadcast_rows: int = 100_000,
+                 rows_per_task: int = 10_000) -> DataFrame:
     """One row per (request, zone_pos, zone): the request's list, or all profile zones.
 
     Every row produced is a result row (a request paired with a zone it asks
-    for). The all-zones requests are joined to the model's zone dimension on a
-    shared key; adaptive execution broadcasts the dimension when it is small and
-    splits the key's partition otherwise.
+    for). The model's zone dimension is broadcast to the all-zones requests when
+    its row count is at most ``broadcast_rows`` (checked here). A larger
+    dimension is split into slices of about ``rows_per_task`` zones by
+    position, and each all-zones request is repeated once per slice, so the
+    pairs are spread over many tasks instead of meeting under one key.
     """
     explicit = split_zone_text(requests, id_col, zones_col)
-    wants_all = requests.where(F.col(zones_col).isNull() | (F.col(zones_col) == "")).select(
-        id_col, F.lit(True).alias("_all_zones")
-    )
-    dimension = all_zone_list(profile).withColumn("_all_zones", F.lit(True))
-    every = wants_all.join(dimension, "_all_zones").select(id_col, "zone_pos", "zone")
-    return explicit.unionByName(every)
+    wants_all = requests.where(F.col(zones_col).isNull() | (F.col(zones_col) == "")).select(id_col)
+    dimension = all_zone_list(profile)
+    n = dimension.count()
+    if n <= broadcast_rows:
+        every = wants_all.withColumn("_slice", F.lit(0)).join(
+            F.broadcast(dimension.withColumn("_slice", F.lit(0))), "_slice"
+        )
+    else:
+        slices = -(-n // rows_per_task)
+        sliced = dimension.withColumn("_slice", F.pmod(F.col("zone_pos"), F.lit(slices)))
+        repeated = wants_all.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+        every = repeated.join(sliced, "_slice")
+    return explicit.unionByName(every.select(id_col, "zone_pos", "zone"))
 
 
 def forecast_grid(zones: DataFrame, date_col: str = "date") -> DataFrame:

@@ -94,6 +94,9 @@ def test_requests(spark, model):
     counts = {r.request_id: r["count"] for r in out.groupBy("request_id").count().collect()}
     assert counts == {1: 72, 2: 72, 5: 72}
     assert [r.request_id for r in FC.rejected_requests(reqs).collect()] == [3]
+    # A zone list too large to broadcast is joined in slices with the same result.
+    sliced = FC.select_zones(reqs, profile, broadcast_rows=0, rows_per_task=2).collect()
+    assert sorted(sliced) == sorted(zones)
 
 
 def test_range_uses_each_days_weekday(spark, model):
