@@ -185,3 +185,22 @@ def request_dates(requests: DataFrame, col: str = "target_date") -> DataFrame:
 def rejected_requests(requests: DataFrame) -> DataFrame:
     """Requests whose target date is not a valid calendar date."""
     return request_dates(requests).where(F.col("date").isNull()).select("request_id", "target_date")
+
+
+def score_forecast(forecast: DataFrame, actual: DataFrame) -> DataFrame:
+    """Error of published forecasts against metered load, per zone and answering level.
+
+    ``forecast`` has zone, timestamp, pred_load_mw and tier; ``actual`` has
+    zone, timestamp and load_mw (one reading per zone and hour, as cleaning
+    leaves it). Only hours with a metered reading are scored. Result: zone,
+    tier, hours, mae (mean absolute error, MW) and bias (mean of forecast
+    minus actual, MW). Both sides are keyed by (zone, timestamp), so the join
+    and the aggregation spread over zones and hours.
+    """
+    paired = forecast.join(actual.select("zone", "timestamp", "load_mw"), ["zone", "timestamp"])
+    err = F.col("pred_load_mw") - F.col("load_mw")
+    return paired.groupBy("zone", "tier").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(err).alias("bias"),
+    )

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.functions import ntz_literal
 from gridcast.operators import forecast as FC
 from gridcast.operators import load as L
 from gridcast.operators.common import with_global_position
@@ -257,6 +258,37 @@ def predict_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answer_requests(forecast_requests(spark, tables_dir), read_stored_profile(spark, model))
 
 
+def backtest(clean: DataFrame, model_path: str, holdout_days: int = 28) -> DataFrame:
+    """Score the model on the last ``holdout_days`` days of a clean load series.
+
+    The profile is trained only on readings before the holdout, stored at
+    ``model_path`` and read back; every model zone is forecast for every
+    holdout day (fallbacks included) and compared with the readings of those
+    days. Returns ``score_forecast``'s table.
+    """
+    if holdout_days < 1:
+        raise ValueError("holdout_days must be at least 1")
+    last = clean.agg(F.max("timestamp").cast("date").alias("d")).first()["d"]
+    if last is None:
+        raise ValueError("no clean load to score against")
+    cutoff = last - dt.timedelta(days=holdout_days - 1)
+    lo = ntz_literal(cutoff)
+    store_profile(FC.weekly_profile(L.add_load_calendar(clean.where(F.col("timestamp") < lo))), model_path)
+    profile = read_stored_profile(clean.sparkSession, model_path)
+    days = F.sequence(F.lit(cutoff), F.lit(last))
+    zone_days = FC.all_zone_list(profile).withColumn("date", F.explode(days))
+    pred = FC.forecast(zone_days, profile)
+    published = FC.finish_forecast(pred, keep=("tier",))
+    return FC.score_forecast(published, clean.where(F.col("timestamp") >= lo))
+
+
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backtest: train on all but the last 28 days of clean load, forecast those
+    days and report the error per zone and answering level."""
+    clean = L.clean_load_series(raw_load(spark, tables_dir))
+    return backtest(clean, new_output_dir(spark, "profile_backtest"))
+
+
 # ------------------------------------------------ DuckDB statements of results
 
 _P = sql.WITH_PROFILE
@@ -334,3 +366,31 @@ FROM ({sql.forecast_rows("SELECT s.request_id, s.zone_pos, s.zone, d.date FROM s
 
 REJECTED_REQUESTS_SQL = f"""
 SELECT request_id, target_date FROM forecast_requests WHERE ({sql.iso_date('target_date')}) IS NULL"""
+
+# Backtest: the clean series, the last 28 days held out, the profile and its
+# fallbacks from the earlier readings, rounded forecasts scored per zone and tier.
+FORECAST_ACCURACY_SQL = f"""WITH {",".join([sql.TYPED_LOAD, sql.COMPLETE_LOAD, sql.CLEAN_LOAD])},
+bounds AS (
+  SELECT CAST(max(timestamp) AS DATE) AS last_day,
+         CAST(max(timestamp) AS DATE) - INTERVAL 27 DAY AS cutoff FROM clean
+),
+history AS (SELECT c.* FROM clean c, bounds b WHERE c.timestamp < CAST(b.cutoff AS TIMESTAMP)),
+profile AS (
+  SELECT zone, CAST(isodow(timestamp) - 1 AS INTEGER) AS day_of_week,
+         CAST(hour(timestamp) AS INTEGER) AS hour, avg(load_mw) AS load_mean
+  FROM history GROUP BY ALL
+),
+zh AS (SELECT zone, hour, avg(load_mean) AS fallback_zone_hour FROM profile GROUP BY ALL),
+hh AS (SELECT hour, avg(load_mean) AS fallback_hour FROM profile GROUP BY ALL),
+zone_days AS (
+  SELECT z.zone, CAST(d.range AS DATE) AS date
+  FROM (SELECT DISTINCT zone FROM profile) z, bounds b,
+       range(CAST(b.cutoff AS TIMESTAMP), CAST(b.last_day AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 DAY) d
+),
+fc AS ({sql.forecast_rows("SELECT * FROM zone_days", "date")}
+)
+SELECT f.zone, f.tier, count(*) AS hours,
+       avg(abs({sql.rounded("f.pred")} - c.load_mw)) AS mae,
+       avg({sql.rounded("f.pred")} - c.load_mw) AS bias
+FROM fc f JOIN clean c ON c.zone = f.zone AND c.timestamp = f.timestamp
+GROUP BY f.zone, f.tier"""

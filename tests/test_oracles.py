@@ -47,6 +47,7 @@ CASES = [
     (fc.select_forecast_zones, fc.SELECT_FORECAST_ZONES_SQL),
     (fc.predict_requests, fc.PREDICT_REQUESTS_SQL),
     (fc.rejected_requests, fc.REJECTED_REQUESTS_SQL),
+    (fc.forecast_accuracy, fc.FORECAST_ACCURACY_SQL),
     (wx.read_zone_coords, wx.READ_ZONE_COORDS_SQL),
     (wx.zone_coord_issues, wx.ZONE_COORD_ISSUES_SQL),
     (wx.match_sites, wx.MATCH_SITES_SQL),
