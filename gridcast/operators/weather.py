@@ -271,6 +271,35 @@ def zone_coverage(entries: DataFrame, usable: DataFrame, weather: DataFrame) ->
     return out.select("zone", "rows", status.alias("status"))
 
 
+def weather_gaps(weather: DataFrame, zones: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per zone and calendar month from ``first`` through ``last``: the month's
+    wall-clock hours, the hours with at least one weather row, and the rest.
+
+    ``zones`` lists the zones to report (one row each); months without any row
+    report every hour missing. Months are generated per zone with ``explode``
+    (no join of zones with months), and covered hours are counted by two
+    map-side combined aggregations.
+    """
+    m0 = dt.date(first.year, first.month, 1)
+    m1 = dt.date(last.year, last.month, 1)
+    months = F.sequence(F.lit(m0), F.lit(m1), F.expr("INTERVAL 1 MONTH"))
+    grid = zones.select("zone").withColumn("_m", F.explode(months)).select(
+        "zone", F.year("_m").alias("year"), F.month("_m").alias("month"),
+        (F.dayofmonth(F.last_day("_m")) * 24).alias("hours"),
+    )
+    hours = weather.select("zone", hour_start("timestamp").alias("_h")).distinct()
+    covered = hours.groupBy("zone", F.year("_h").alias("year"), F.month("_h").alias("month")).agg(
+        F.count(F.lit(1)).alias("observed_hours")
+    )
+    out = grid.join(covered, ["zone", "year", "month"], "left").withColumn(
+        "observed_hours", F.coalesce("observed_hours", F.lit(0).cast("bigint"))
+    )
+    return out.select(
+        "zone", "year", "month", F.col("hours").cast("bigint").alias("hours"), "observed_hours",
+        (F.col("hours") - F.col("observed_hours")).cast("bigint").alias("missing_hours"),
+    )
+
+
 def require_some_weather(weather: DataFrame) -> None:
     """Fail when no zone got any weather row (checked without a full count)."""
     if weather.isEmpty():

@@ -201,6 +201,17 @@ def point_weather_interpolated(spark: SparkSession, tables_dir: str, method: str
     return W.point_weather(obs, picks, method=method)
 
 
+def weather_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per matched zone and month of the observation span, the hours that have
+    weather and the hours that don't."""
+    entries, sites, obs = _inputs(spark, tables_dir)
+    span = obs.agg(F.min("obs_time").alias("lo"), F.max("obs_time").alias("hi")).first()
+    if span["lo"] is None:
+        raise ValueError("no weather observations")
+    matches = W.match_sites(parse_zone_coords(entries), sites, MAX_KM)
+    return W.weather_gaps(W.zone_weather(obs, matches), matches, span["lo"].date(), span["hi"].date())
+
+
 def _backfill(spark: SparkSession, tables_dir: str, start=None, end=None) -> WeatherRun:
     entries, sites, obs = _inputs(spark, tables_dir)
     raw = None if (start and end) else raw_load(spark, tables_dir)
@@ -385,3 +396,21 @@ SELECT hour AS timestamp, zone,
 {",".join(f"""
   round_even(min({{'r': rank, 't': obs_time, 'l': loaded_at, 'v': {m}}}) FILTER (WHERE {m} IS NOT NULL AND NOT isnan({m})).v, 1) AS {m}""" for m in ("temp", "dwpt", "rhum", "prcp", "wspd", "pres", "coco"))}
 FROM obs GROUP BY hour, zone"""
+
+# Gaps: every month of the observation span for each matched zone, hours in the
+# month against distinct hours with a row.
+WEATHER_GAP_REPORT_SQL = f"""{_MATCHED},
+obs_span AS (SELECT date_trunc('month', min(obs_time)) AS m0, date_trunc('month', max(obs_time)) AS m1 FROM weather_obs),
+grid AS (
+  SELECT m.zone, r.range AS m FROM matches m, obs_span s, range(s.m0, s.m1 + INTERVAL 1 MONTH, INTERVAL 1 MONTH) r
+),
+covered AS (
+  SELECT m.zone, year(o.obs_time) AS y, month(o.obs_time) AS mo,
+         count(DISTINCT date_trunc('hour', o.obs_time)) AS observed_hours
+  FROM weather_obs o JOIN matches m ON m.site_id = o.site_id GROUP BY ALL
+)
+SELECT g.zone, CAST(year(g.m) AS INTEGER) AS year, CAST(month(g.m) AS INTEGER) AS month,
+       CAST(day(last_day(g.m)) * 24 AS BIGINT) AS hours,
+       coalesce(c.observed_hours, 0) AS observed_hours,
+       CAST(day(last_day(g.m)) * 24 AS BIGINT) - coalesce(c.observed_hours, 0) AS missing_hours
+FROM grid g LEFT JOIN covered c ON c.zone = g.zone AND c.y = year(g.m) AND c.mo = month(g.m)"""

@@ -66,6 +66,7 @@ CASES = [
     (wx.derive_periods_from_months, wx.DERIVE_PERIODS_FROM_MONTHS_SQL),
     (wx.backfill_and_split, wx.BACKFILL_AND_SPLIT_SQL),
     (wx.point_weather_interpolated, wx.POINT_WEATHER_INTERPOLATED_SQL),
+    (wx.weather_gap_report, wx.WEATHER_GAP_REPORT_SQL),
     (pr.scan_weather_export, pr.SCAN_WEATHER_EXPORT_SQL),
     (pr.detect_time_column, pr.DETECT_TIME_COLUMN_SQL),
     (pr.parse_export_timestamps, pr.PARSE_EXPORT_TIMESTAMPS_SQL),

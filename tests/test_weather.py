@@ -86,3 +86,20 @@ def test_window_filter_reaches_the_scan(spark, tmp):
     obs = spark.read.parquet(f"{tmp}/obs")
     plan = W.filter_month(obs, 2025, 11)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(obs_time" in plan
+
+
+def test_gap_report_counts_distinct_hours_per_month(spark):
+    # Weather rows are made up for the test; two rows fall in one hour.
+    rows = [
+        ("Z1", dt.datetime(2025, 10, 31, 23, 0)),
+        ("Z1", dt.datetime(2025, 10, 31, 23, 40)),
+        ("Z1", dt.datetime(2025, 11, 30, 23, 0)),
+        ("Z2", dt.datetime(2025, 12, 1, 0, 0)),
+    ]
+    weather = spark.createDataFrame(rows, "zone string, timestamp timestamp_ntz")
+    zones = spark.createDataFrame([("Z1",), ("Z2",)], "zone string")
+    got = sorted(tuple(r) for r in W.weather_gaps(weather, zones, dt.date(2025, 10, 5), dt.date(2025, 12, 1)).collect())
+    assert got == [
+        ("Z1", 2025, 10, 744, 1, 743), ("Z1", 2025, 11, 720, 1, 719), ("Z1", 2025, 12, 744, 0, 744),
+        ("Z2", 2025, 10, 744, 0, 744), ("Z2", 2025, 11, 720, 0, 720), ("Z2", 2025, 12, 744, 1, 743),
+    ]
