@@ -182,21 +182,26 @@ def ignored_corrections(raw: DataFrame) -> DataFrame:
 
 
 def load_file_quality(raw: DataFrame) -> DataFrame:
-    """Per file: lines read, complete lines, surviving lines, and the losses between."""
-    raw_counts = raw.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("raw_rows"))
-    complete = complete_load(raw)
-    complete_counts = complete.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("complete_rows"))
+    """Per file: lines read, complete lines, surviving lines, and the losses between.
+
+    Lines read and complete lines are counted in one pass over the raw lines;
+    survivors come from deduplication and are joined by file.
+    """
+    typed = typed_load(raw)
+    complete = F.col("timestamp").isNotNull() & ~is_missing("zone") & F.col("load_mw").isNotNull()
+    counts = typed.groupBy(SOURCE_FILE).agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.count_if(complete).alias("complete_rows")
+    )
     kept_counts = (
-        dedupe_readings(complete).groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("kept_rows"))
+        dedupe_readings(complete_load(raw)).groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("kept_rows"))
     )
     zero = F.lit(0).cast("bigint")
     return (
-        raw_counts.join(complete_counts, SOURCE_FILE, "left")
-        .join(kept_counts, SOURCE_FILE, "left")
+        counts.join(kept_counts, SOURCE_FILE, "left")
         .select(
             SOURCE_FILE,
             "raw_rows",
-            F.coalesce("complete_rows", zero).alias("complete_rows"),
+            "complete_rows",
             F.coalesce("kept_rows", zero).alias("kept_rows"),
         )
         .withColumn("dropped_rows", F.col("raw_rows") - F.col("complete_rows"))
