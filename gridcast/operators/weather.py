@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions import EARTH_RADIUS_KM, haversine_km, hour_start, ntz_literal
+from gridcast.operators.common import broadcast_if_small
 from gridcast.schemas import WEATHER_MEASURES
 
 KM_PER_DEG_LAT = math.pi * EARTH_RADIUS_KM / 180.0
@@ -172,8 +173,7 @@ def point_weather(obs: DataFrame, picks: DataFrame, method: str = "nearest",
         "site_id", "zone", "rank", "score",
         (F.lit(lapse_rate) * (F.col("elevation_m") - F.col("point_alt_m"))).alias("_temp_shift"),
     )
-    p = F.broadcast(p) if p.count() <= broadcast_rows else p
-    joined = obs.join(p, "site_id").withColumn("_hour", hour_start(time_col))
+    joined = obs.join(broadcast_if_small(p, broadcast_rows), "site_id").withColumn("_hour", hour_start(time_col))
     present = [m for m in WEATHER_MEASURES if m in obs.columns]
     order = [F.col("rank"), F.col(time_col)] + ([F.col("loaded_at")] if "loaded_at" in obs.columns else [])
 
@@ -244,9 +244,8 @@ def zone_weather(obs: DataFrame, matches: DataFrame, time_col: str = "obs_time",
     hot stations included, are joined without a shuffle; beyond that the join
     shuffles and adaptive execution splits skewed stations.
     """
-    m = matches.select("site_id", "zone").cache()
-    small = m.count() <= broadcast_rows
-    joined = obs.join(F.broadcast(m) if small else m, "site_id")
+    m = broadcast_if_small(matches.select("site_id", "zone"), broadcast_rows)
+    joined = obs.join(m, "site_id")
     return project_weather(joined, time_col=time_col)
 
 
