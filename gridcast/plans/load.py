@@ -127,7 +127,10 @@ def merge_clean_load(spark: SparkSession, store_path: str, new_raw: DataFrame) -
     except AnalysisException:
         stored = spark.createDataFrame([], CLEAN_LOAD_SCHEMA)
     merged = L.dedupe_readings(stored.unionByName(new_clean.select(*cols)))
-    merged = merged.withColumn("ym", _month_key()).repartition("ym").checkpoint(eager=True)
+    # Range partitions on (month, zone, hour) keep few files per month and split a
+    # heavy month over several tasks instead of one.
+    merged = merged.withColumn("ym", _month_key()).repartitionByRange("ym", "zone", "timestamp")
+    merged = merged.checkpoint(eager=True)
     (
         merged.sortWithinPartitions("ym", "zone", "timestamp")
         .write.partitionBy("ym")
