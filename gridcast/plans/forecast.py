@@ -258,24 +258,27 @@ def predict_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answer_requests(forecast_requests(spark, tables_dir), read_stored_profile(spark, model))
 
 
-def backtest(clean: DataFrame, model_path: str, holdout_days: int = 28) -> DataFrame:
+def backtest(clean: DataFrame, model_path: str, holdout_days: int = 28,
+             last_day: dt.date | None = None) -> DataFrame:
     """Score the model on the last ``holdout_days`` days of a clean load series.
 
     The profile is trained only on readings before the holdout, stored at
     ``model_path`` and read back; every model zone is forecast for every
     holdout day (fallbacks included) and compared with the readings of those
-    days. Returns ``score_forecast``'s table.
+    days. ``last_day`` is the series' last day; when not given it is taken
+    from ``clean``. Returns ``score_forecast``'s table.
     """
     if holdout_days < 1:
         raise ValueError("holdout_days must be at least 1")
-    last = clean.agg(F.max("timestamp").cast("date").alias("d")).first()["d"]
-    if last is None:
+    if last_day is None:
+        last_day = clean.agg(F.max("timestamp").cast("date").alias("d")).first()["d"]
+    if last_day is None:
         raise ValueError("no clean load to score against")
-    cutoff = last - dt.timedelta(days=holdout_days - 1)
+    cutoff = last_day - dt.timedelta(days=holdout_days - 1)
     lo = ntz_literal(cutoff)
     store_profile(FC.weekly_profile(L.add_load_calendar(clean.where(F.col("timestamp") < lo))), model_path)
     profile = read_stored_profile(clean.sparkSession, model_path)
-    days = F.sequence(F.lit(cutoff), F.lit(last))
+    days = F.sequence(F.lit(cutoff), F.lit(last_day))
     zone_days = FC.all_zone_list(profile).withColumn("date", F.explode(days))
     pred = FC.forecast(zone_days, profile)
     published = FC.finish_forecast(pred, keep=("tier",))
@@ -284,9 +287,15 @@ def backtest(clean: DataFrame, model_path: str, holdout_days: int = 28) -> DataF
 
 def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backtest: train on all but the last 28 days of clean load, forecast those
-    days and report the error per zone and answering level."""
-    clean = L.clean_load_series(raw_load(spark, tables_dir))
-    return backtest(clean, new_output_dir(spark, "profile_backtest"))
+    days and report the error per zone and answering level.
+
+    Deduplication keeps every zone and hour, so the series' last day is the
+    last day of the complete raw lines: one scan with a map-side partial
+    maximum, without the deduplication shuffle.
+    """
+    raw = raw_load(spark, tables_dir)
+    last = L.complete_load(raw).agg(F.max("timestamp").cast("date").alias("d")).first()["d"]
+    return backtest(L.clean_load_series(raw), new_output_dir(spark, "profile_backtest"), last_day=last)
 
 
 # ------------------------------------------------ DuckDB statements of results
