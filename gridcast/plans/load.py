@@ -119,7 +119,10 @@ def merge_clean_load(spark: SparkSession, store_path: str, new_raw: DataFrame) -
     """
     cols = list(CLEAN_LOAD_SCHEMA.names)
     new_clean = L.clean_load_series(new_raw).withColumn("ym", _month_key())
-    months = sorted(r["ym"] for r in new_clean.select("ym").distinct().collect())
+    # Deduplication keeps every zone and hour, so the complete lines name the same
+    # months without running the deduplication shuffle.
+    touched = L.complete_load(new_raw).select(_month_key().alias("ym")).distinct()
+    months = sorted(r["ym"] for r in touched.collect())
     if not months:
         return []
     try:
