@@ -136,9 +136,10 @@ def repeated(keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Runs of a batch's rows with their texts, each run about SLICE_BYTES long."""
-    raw = batch.column(column).cast(pa.large_binary())
+def slices(batch: pa.RecordBatch, lower: bool = False) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """Runs of a batch's rows with their texts, or those in lower case, each about SLICE_BYTES long."""
+    text = batch.column("text")
+    raw = (pc.utf8_lower(text) if lower else text).cast(pa.large_binary())
     total = np.cumsum(pc.fill_null(pc.binary_length(raw), 0).to_numpy(zero_copy_only=False))
     i = 0
     while i < len(raw):
@@ -148,11 +149,12 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
         i = j
 
 
-def describe_texts(docs: DataFrame, compute: Callable[[Texts], list], added: str) -> DataFrame:
+def describe_texts(docs: DataFrame, compute: Callable[[Texts], list], added: str, lower: bool = False) -> DataFrame:
     """``docs`` with its ``text`` replaced by what ``compute`` makes of the texts.
 
     ``compute`` gets runs of whole texts and returns one array per column of
-    ``added`` (a schema string), in row order. A null text reads as empty.
+    ``added`` (a schema string), in row order. A null text reads as empty. With ``lower``
+    it sees the texts in lower case.
     """
     kept = [f for f in docs.schema.fields if f.name != "text"]
     schema = StructType(kept + StructType.fromDDL(added).fields)
@@ -160,7 +162,7 @@ def describe_texts(docs: DataFrame, compute: Callable[[Texts], list], added: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in slices(batch):
+            for rows, texts in slices(batch, lower):
                 columns = [rows.column(c) for c in names] + [pa.array(x) for x in compute(texts)]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
