@@ -151,19 +151,38 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3, group_rows: int = 50
 
 
 def near_copy_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """Every column of ``docs`` but its text, with ``fp`` (long) and ``component_id``.
+    """``doc_id``, ``fp`` (the fingerprint as a long) and ``component_id`` for every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that chains of links reach, the row's own
     included; it is null only where no row of a group has an id. Texts that are null or
     without words share fingerprint 0 and link like any others.
     """
-    prints = stored(describe_texts(docs, lambda t: [fingerprints(t, shingle).view(np.int64)], "fp long"), "fingerprints")
+    prints = stored(describe_texts(docs.select("doc_id", "text"), lambda t: [fingerprints(t, shingle).view(np.int64)], "fp long"), "fingerprints")
     parts = connected_components(fingerprint_links(prints, max_bits)).select(F.col("node").alias("fp"), "component")
     found = prints.join(parts, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     first = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return found.join(first, "component").drop("component")
 
 
+def drop_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """One row of ``docs`` for each group of near copies, with its columns as they are.
+
+    The row with the smallest ``doc_id`` stays, one with an id before one without. Equal rows
+    count as copies too, and so do all texts without words. Rows of the same fingerprint are
+    reduced first, before the shuffle and after it, so that a large group costs no more than
+    one row for each task.
+    """
+    packed = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    marked = describe_texts(packed, lambda t: [fingerprints(t, shingle).view(np.int64), (t.end - t.start).astype(np.int64)], "fp long, size long")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "size")
+    rows = stored(marked.groupBy("fp").agg(F.min(rank).alias("rank"), F.min_by("row", rank).alias("row")), "distinct-fingerprints")
+    parts = connected_components(fingerprint_links(rows, max_bits)).select(F.col("node").alias("fp"), "component")
+    linked = rows.select("fp", "rank").join(parts, "fp")
+    best = linked.groupBy("component").agg(F.min(F.struct("rank", "fp")).alias("best")).select("component", "best.fp")
+    copies = linked.select("fp").join(best.select("fp"), "fp", "left_anti")
+    return rows.join(copies, "fp", "left_anti").select("row.*")
+
+
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and group of every document."""
     found = near_copy_groups(read_table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -153,11 +153,13 @@ def describe_texts(docs: DataFrame, compute: Callable[[Texts], list], added: str
     """``docs`` with its ``text`` replaced by what ``compute`` makes of the texts.
 
     ``compute`` gets runs of whole texts and returns one array per column of
-    ``added`` (a schema string), in row order. A null text reads as empty. With ``lower``
-    it sees the texts in lower case.
+    ``added`` (a schema string), in row order; columns of ``docs`` with such a name are
+    replaced. A null text reads as empty. With ``lower`` it sees the texts in lower case.
     """
-    kept = [f for f in docs.schema.fields if f.name != "text"]
-    schema = StructType(kept + StructType.fromDDL(added).fields)
+    new = StructType.fromDDL(added).fields
+    replaced = {"text", *(f.name for f in new)}
+    kept = [f for f in docs.schema.fields if f.name not in replaced]
+    schema = StructType(kept + new)
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
