@@ -159,9 +159,11 @@ def near_copy_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Da
     """
     prints = stored(describe_texts(docs.select("doc_id", "text"), lambda t: [fingerprints(t, shingle).view(np.int64)], "fp long"), "fingerprints")
     parts = connected_components(fingerprint_links(prints, max_bits)).select(F.col("node").alias("fp"), "component")
-    found = prints.join(parts, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    first = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return found.join(first, "component").drop("component")
+    own = prints.groupBy("fp").agg(F.min("doc_id").alias("least")).join(parts, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    # Stored, these sums leave the joins free to split a large group over tasks.
+    first = stored(own.groupBy("component").agg(F.min("least").alias("component_id")), "first-copies")
+    groups = stored(own.join(first, "component").select("fp", "component_id"), "copy-groups")
+    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
