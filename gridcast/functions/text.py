@@ -13,7 +13,7 @@ MISSING_TOKENS = (
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent. Thousands separators and units are not numbers.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Leading or trailing Unicode whitespace (tabs, no-break and ideographic spaces too).
 EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
@@ -44,10 +44,11 @@ def parse_decimal(c: str | Column) -> Column:
     """Read text as a double; null for missing tokens and any non-numeric text.
 
     The text is checked before casting, so 'NaN', 'Infinity', '1,234.5' or
-    '12 MW' never become numbers.
+    '12 MW' never become numbers; nor does one too large for a double.
     """
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+    number = F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def strip_unicode(c: str | Column) -> Column:

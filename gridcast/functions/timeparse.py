@@ -12,16 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted layouts: ISO 'yyyy-MM-dd HH:mm:ss' (a 'T' may replace the space, and
-# a fraction of a second up to microseconds may follow) and US
-# 'M/d/yyyy h:mm:ss AM/PM'.
-ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-US_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) (0?[1-9]|1[0-2]):([0-9]{2}):([0-9]{2}) ([AP])M$"
+# Accepted layouts: ISO 'yyyy-MM-dd HH:mm:ss' (a 'T' may replace the space) and US
+# 'M/d/yyyy h:mm:ss AM/PM'. \z, unlike $, doesn't match before a final line break.
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+US_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) (0?[1-9]|1[0-2]):([0-9]{2}):([0-9]{2}) ([AP])M\z"
 
 # Calendar date, optionally followed by a space or 'T' and a time of day.
 ISO_DATE_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
+    r"([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?\z"
 )
 
 

@@ -138,8 +138,10 @@ def apply_fallbacks(looked_up: DataFrame, zone_hour: DataFrame, hourly: DataFram
     )
     fail = F.raise_error(
         F.concat(F.lit("no profile value at any level for hour "), F.col("hour").cast("string"))
-    ).cast("double")
-    pred = F.coalesce("load_mean", "fallback_zone_hour", "fallback_hour", fail)
+    ).cast("boolean")
+    pred = F.coalesce("load_mean", "fallback_zone_hour", "fallback_hour")
+    # As a filter the check runs whichever columns are read later.
+    filled = filled.where(F.when(pred.isNull(), fail).otherwise(True))
     tier = (
         F.when(F.col("load_mean").isNotNull(), F.lit("cell"))
         .when(F.col("fallback_zone_hour").isNotNull(), F.lit("zone_hour"))

@@ -30,8 +30,10 @@ def detect_time_column(columns) -> str:
 def parse_export_timestamps(export: DataFrame) -> DataFrame:
     """Rename the detected time column to ``timestamp`` and parse it (null when unreadable)."""
     src = detect_time_column(export.columns)
+    timed = export.schema[src].dataType.typeName().startswith("timestamp")
+    parsed = F.col(src).cast("timestamp_ntz") if timed else parse_naive_timestamp(F.col(src).cast("string"))
     cols = [
-        parse_naive_timestamp(F.col(src).cast("string")).alias("timestamp") if c == src else F.col(c)
+        parsed.alias("timestamp") if c == src else F.col(c)
         for c in export.columns
     ]
     return export.select(*cols)

@@ -52,20 +52,21 @@ def nearby_sites(zones: DataFrame, sites: DataFrame, max_km: float, key: str = "
     ``sites`` has ``site_id``, ``lat``, ``lon`` and the ``site_cols`` asked for.
     Both sides are keyed by (latitude band, longitude cell); each zone probes
     its own and the eight neighbouring cells, and the exact great-circle
-    distance decides. Work grows with the pairs that are nearly in range, never
+    distance decides. Coordinates that no place has match nothing. Work grows with the pairs that are nearly in range, never
     with zones times sites.
     """
     if max_km is None or max_km <= 0:
         raise ValueError("site matching needs a positive distance limit in km")
     dlat = _band_height(max_km)
 
-    s = sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+    on_earth = (F.abs("lat") <= 90) & (F.abs("lon") <= 360)
+    s = sites.where(on_earth).select(
         "site_id", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), *site_cols
     )
     s = s.withColumn("band", F.floor(F.col("s_lat") / dlat).cast("int"))
     s = s.withColumn("cell", _cell_of(F.col("s_lon"), _lon_cells(F.col("band"), dlat, max_km)))
 
-    z = zones.withColumn("_zband", F.floor(F.col("lat") / dlat).cast("int"))
+    z = zones.where(on_earth).withColumn("_zband", F.floor(F.col("lat") / dlat).cast("int"))
     z = z.withColumn("band", F.explode(F.array(*[F.col("_zband") + d for d in (-1, 0, 1)])))
     n = _lon_cells(F.col("band"), dlat, max_km)
     z = z.withColumn("_n", n).withColumn("_zcell", _cell_of(F.col("lon"), F.col("_n")))

@@ -153,7 +153,7 @@ def missing_fallback_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _grid(spark: SparkSession, tables_dir: str, date) -> tuple[DataFrame, DataFrame]:
-    profile = _profile(spark, tables_dir)
+    profile = _stored_profile(spark, tables_dir)
     zl = zones_for(profile, extra=(UNKNOWN_ZONE,)).withColumn("date", F.lit(_as_date(date)))
     return FC.forecast_grid(zl), profile
 
@@ -171,7 +171,7 @@ def lookup_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _predicted(spark: SparkSession, tables_dir: str, date) -> DataFrame:
-    profile = _profile(spark, tables_dir)
+    profile = _stored_profile(spark, tables_dir)
     return predict_frame(profile, date, extra=(UNKNOWN_ZONE,))
 
 
@@ -233,7 +233,7 @@ def forecast_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_forecast_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request's ordered zone list (all profile zones when none is given)."""
-    return FC.select_zones(forecast_requests(spark, tables_dir), _profile(spark, tables_dir))
+    return FC.select_zones(forecast_requests(spark, tables_dir), _stored_profile(spark, tables_dir))
 
 
 def rejected_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

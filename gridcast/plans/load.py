@@ -7,6 +7,8 @@ produces the same shape from the CSV files themselves.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -110,43 +112,58 @@ def merge_clean_load(spark: SparkSession, store_path: str, new_raw: DataFrame) -
     """Upsert newly arrived raw load lines into the stored clean table.
 
     The store is partitioned by month (``ym`` = yyyymm). Only the months the
-    new lines touch are read, merged and replaced: the survivor per zone and
-    hour is again the first by source_file then line_no over stored and new
-    rows together, so the store always equals cleaning all files at once, and
-    merging the same files again changes nothing. The merged months are
-    checkpointed before they replace their partitions, which cuts the lineage
-    back to the files being replaced. Returns the months written.
+    new lines touch are read and merged: the survivor per zone and hour is again
+    the first by source_file then line_no over stored and new rows together, so
+    the store always equals cleaning all files at once, and merging the same
+    files again changes nothing. Merged months go to a new folder, and count from
+    the moment the store's list names it; a stop before that leaves the store as
+    it was. Replaced folders stay until someone removes them. Returns the months
+    written.
     """
     cols = list(CLEAN_LOAD_SCHEMA.names)
-    new_clean = L.clean_load_series(new_raw).withColumn("ym", _month_key())
+    new_clean = L.clean_load_series(new_raw)
     # Deduplication keeps every zone and hour, so the complete lines name the same
     # months without running the deduplication shuffle.
     touched = L.complete_load(new_raw).select(_month_key().alias("ym")).distinct()
     months = sorted(r["ym"] for r in touched.collect())
     if not months:
         return []
-    try:
-        stored = spark.read.parquet(store_path).where(F.col("ym").isin(months)).select(*cols)
-    except AnalysisException:
-        stored = spark.createDataFrame([], CLEAN_LOAD_SCHEMA)
-    merged = L.dedupe_readings(stored.unionByName(new_clean.select(*cols)))
+    merge, current = _current_months(spark, store_path)
+    kept = [ym for ym in months if ym in current]
+    if kept:
+        new_clean = read_clean_store(spark, store_path, kept).unionByName(new_clean.select(*cols))
     # Range partitions on (month, zone, hour) keep few files per month and split a
     # heavy month over several tasks instead of one.
-    merged = merged.withColumn("ym", _month_key()).repartitionByRange("ym", "zone", "timestamp")
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.sortWithinPartitions("ym", "zone", "timestamp")
-        .write.partitionBy("ym")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(store_path)
-    )
+    merged = L.dedupe_readings(new_clean).withColumn("ym", _month_key()).repartitionByRange("ym", "zone", "timestamp")
+    folder = f"merge={uuid.uuid4().hex}"
+    merged.sortWithinPartitions("ym", "zone", "timestamp").write.partitionBy("ym").parquet(f"{store_path}/months/{folder}")
+    listed = spark.createDataFrame([(merge + 1, ym, folder) for ym in months], _LISTED)
+    listed.coalesce(1).write.mode("append").parquet(f"{store_path}/merges")
     return months
 
 
-def read_clean_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The stored clean table without its month partition column."""
-    return spark.read.parquet(store_path).select(*CLEAN_LOAD_SCHEMA.names)
+_LISTED = "merge int, ym int, folder string"
+
+
+def _current_months(spark: SparkSession, store_path: str) -> tuple[int, dict[int, str]]:
+    """Number of the last merge, and the folder that holds each month now."""
+    try:
+        listed = spark.read.parquet(f"{store_path}/merges")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, {}
+    rows = listed.groupBy("ym").agg(F.max(F.struct("merge", "folder")).alias("last")).collect()
+    return max((r["last"]["merge"] for r in rows), default=0), {r["ym"]: r["last"]["folder"] for r in rows}
+
+
+def read_clean_store(spark: SparkSession, store_path: str, months: list[int] | None = None) -> DataFrame:
+    """The stored clean table, or some of its months."""
+    current = _current_months(spark, store_path)[1]
+    paths = [f"{store_path}/months/{folder}/ym={ym}" for ym, folder in sorted(current.items()) if months is None or ym in months]
+    if not paths:
+        return spark.createDataFrame([], CLEAN_LOAD_SCHEMA)
+    return spark.read.parquet(*paths).select(*CLEAN_LOAD_SCHEMA.names)
 
 
 # ------------------------------------------------ DuckDB statements of results

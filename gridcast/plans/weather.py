@@ -103,15 +103,21 @@ def rebuild_months(entries: DataFrame, sites: DataFrame, obs: DataFrame, table_p
     Months are written in jobs of ``months_per_job`` consecutive months, each a
     dynamic partition overwrite of the months that have rows; months without
     rows write nothing. Finished months are recorded in a small manifest inside
-    the table folder, so a restart after a stop redoes only unfinished months
-    and ends with the same table.
+    the table folder, under the number of the run, and so is the end of a run. A
+    restart after a stop redoes only unfinished months; after a complete run, the
+    next one refreshes every month again.
     """
     spark = spark_of(entries)
     manifest = f"{table_path}/_done_months"
+    columns = "run int, year int, month int"  # year and month are null at the end of a run
     try:
-        done = {(r["year"], r["month"]) for r in spark.read.parquet(manifest).collect()}
-    except AnalysisException:
-        done = set()  # no manifest yet: nothing finished
+        noted = spark.read.schema(columns).parquet(manifest).where("run is not null")
+        run = (noted.where("year is null").agg(F.max("run")).first()[0] or 0) + 1
+        done = {(r["year"], r["month"]) for r in noted.where(F.col("run") == run).collect()}
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        run, done = 1, set()
     todo = [ym for ym in _months(first, last) if ym not in done]
     usable = parse_zone_coords(entries)
     matches = W.match_sites(usable, sites, max_km).cache()
@@ -125,7 +131,8 @@ def rebuild_months(entries: DataFrame, sites: DataFrame, obs: DataFrame, table_p
         )
         weather = with_year_month(W.zone_weather(window, matches))
         sinks.write_month(weather, table_path)
-        spark.createDataFrame(chunk, "year int, month int").write.mode("append").parquet(manifest)
+        spark.createDataFrame([(run, *ym) for ym in chunk], columns).write.mode("append").parquet(manifest)
+    spark.createDataFrame([(run, None, None)], columns).write.mode("append").parquet(manifest)
     matches.unpersist()
     return sinks.read_months(spark, table_path)
 

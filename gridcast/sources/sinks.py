@@ -28,17 +28,21 @@ def _times_as_text(df: DataFrame, keep=()) -> DataFrame:
     )
 
 
+#: Text keeps the spaces at its edges, in files and back.
+CSV_OPTIONS = {"header": True, "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Files that may hold line breaks in text are read whole, so none may grow large.
+ROWS_PER_FILE = 1_000_000
+
+
 def _csv_writer(df: DataFrame, partition_cols=()):
-    return _times_as_text(df, keep=partition_cols).write.option("header", True).option(
-        "dateFormat", "yyyy-MM-dd"
-    )
+    return _times_as_text(df, keep=partition_cols).write.options(**CSV_OPTIONS)
 
 
 # Stand-in for a quoted empty field while reading, so '' and null stay apart.
 _EMPTY_MARK = "\u0001"
 
 
-def _read_csv(spark: SparkSession, schema: T.StructType, path: str, partition_cols=()) -> DataFrame:
+def _read_csv(spark: SparkSession, schema: T.StructType, path: str, partition_cols=(), line_breaks: bool = False, streamed: bool = False) -> DataFrame:
     """Read written CSV back, binding columns by their header names.
 
     Declared types apply by name; columns a write didn't have are absent, and
@@ -46,16 +50,19 @@ def _read_csv(spark: SparkSession, schema: T.StructType, path: str, partition_co
     text when declared text). No timestamp pattern is set, so the lenient
     parser takes the written text back exactly. A null is written as an empty
     field and an empty string as a quoted empty field; the reader keeps the
-    two apart.
+    two apart. A file whose header differs from the others fails the job. With
+    ``line_breaks`` a quoted value may span lines. The files of a stream come from
+    one query and agree, and Spark can't check them against partition columns.
     """
     declared = {f.name: f for f in schema.fields}
-    header = [c for c in spark.read.option("header", True).csv(path).columns if c not in partition_cols]
+    header = [c for c in spark.read.options(**CSV_OPTIONS).csv(path).columns if c not in partition_cols]
     fields = [declared.get(c, T.StructField(c, T.StringType())) for c in header]
     fields += [declared.get(c, T.StructField(c, T.StringType())) for c in partition_cols]
     df = (
         spark.read.schema(T.StructType(fields))
-        .option("header", True)
-        .option("dateFormat", "yyyy-MM-dd")
+        .options(**CSV_OPTIONS)
+        .option("enforceSchema", streamed)
+        .option("multiLine", line_breaks)
         .option("emptyValue", _EMPTY_MARK)
         .csv(path)
     )
@@ -110,8 +117,12 @@ def write_month(weather: DataFrame, path: str) -> None:
 
     Only the year and month partitions present in ``weather`` are replaced;
     every other stored month stays as it is. Rows are sorted by zone and time
-    within each partition.
+    within each partition. Every file has all measures, null where ``weather``
+    lacks one, so months written at different times agree.
     """
+    have = set(weather.columns)
+    weather = weather.select(*[F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name)
+                               for f in WEATHER_MONTH_SCHEMA.fields])
     (
         _csv_writer(weather.sortWithinPartitions("year", "month", "zone", "timestamp"), ("year", "month"))
         .partitionBy("year", "month")
@@ -139,6 +150,7 @@ def write_periods(routed: DataFrame, path: str, overwrite: bool = False,
     mode = "static" if overwrite else "dynamic"
     (
         _csv_writer(routed.where(F.col(period_col).isNotNull()), (period_col,))
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .partitionBy(period_col)
         .mode("overwrite")
         .option("partitionOverwriteMode", mode)
@@ -147,7 +159,10 @@ def write_periods(routed: DataFrame, path: str, overwrite: bool = False,
 
 
 def read_periods(spark: SparkSession, path: str, data_schema: T.StructType,
-                 period_col: str = "period") -> DataFrame:
-    """Read period partitions back with the period as text (never inferred as a number)."""
+                 period_col: str = "period", streamed: bool = False) -> DataFrame:
+    """Read period partitions back with the period as text (never inferred as a number).
+
+    ``streamed`` says that a streaming query wrote them.
+    """
     schema = T.StructType(list(data_schema.fields) + [T.StructField(period_col, T.StringType())])
-    return _read_csv(spark, schema, path, (period_col,))
+    return _read_csv(spark, schema, path, (period_col,), line_breaks=True, streamed=streamed)

@@ -36,8 +36,12 @@ def coord_issue(coords_json="coords_json"):
     """Why an entry can't be used ('not_array', 'too_short', 'not_numeric'), or null."""
     c = F.col(coords_json) if isinstance(coords_json, str) else coords_json
     arr = _elements(c)
+    # Reading as an array forgives single quotes and trailing text. As the only element of
+    # another array, the text must be one valid JSON value.
+    inside = F.concat(F.lit("["), c, F.lit("]"))
+    one_value = F.coalesce(F.try_parse_json(inside).isNotNull() & (F.size(_elements(inside)) == 1), F.lit(False))
     return (
-        F.when(arr.isNull(), F.lit("not_array"))
+        F.when(~one_value | arr.isNull(), F.lit("not_array"))
         .when(F.size(arr) < 2, F.lit("too_short"))
         .when(~(_numeric(arr[0]) & _numeric(arr[1])), F.lit("not_numeric"))
     )

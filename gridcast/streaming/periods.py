@@ -24,7 +24,7 @@ def start_period_stream(export: DataFrame, periods: DataFrame, table_path: str,
     rows = rows.select(*[F.col(c).cast("string").alias(c) if c == "timestamp" else F.col(c) for c in rows.columns])
     w_rows = (
         rows.writeStream.format("csv")
-        .option("header", True)
+        .options(**sinks.CSV_OPTIONS)
         .partitionBy("period")
         .option("checkpointLocation", f"{checkpoint}/rows")
         .outputMode("append")
@@ -56,4 +56,4 @@ def stream_period_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_available(q_rows)
     run_available(q_counts)
     schema = route(spark.read.parquet(pattern), periods).drop("period").schema
-    return sinks.read_periods(spark, f"{base}/table", schema)
+    return sinks.read_periods(spark, f"{base}/table", schema, streamed=True)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import load as L
-from gridcast.plans.load import merge_clean_load
+from gridcast.plans.load import merge_clean_load, read_clean_store
 from gridcast.sources.profile import read_profile, write_profile
 from gridcast.sources.tables import new_output_dir
 from gridcast.streaming.common import file_stream, run_available
@@ -25,7 +25,7 @@ def refresh_partial_sums(spark: SparkSession, store_path: str, sums_path: str, m
     """Recompute per-month cell sums and counts for ``months`` from the clean store."""
     if not months:
         return
-    clean = spark.read.parquet(store_path).where(F.col("ym").isin(months))
+    clean = read_clean_store(spark, store_path, months).withColumn("ym", (F.year("timestamp") * 100 + F.month("timestamp")).cast("int"))
     sums = L.add_load_calendar(clean).groupBy("ym", "zone", "day_of_week", "hour").agg(
         F.sum("load_mw").alias("load_sum"), F.count(F.lit(1)).alias("n")
     )

@@ -80,7 +80,7 @@ def test_period_stream_matches_batch_split(spark, tmp):
     run_available(q_rows)
     run_available(q_counts)
     schema = route(export, periods).drop("period").schema
-    got = sinks.read_periods(spark, f"{tmp}/table", schema)
+    got = sinks.read_periods(spark, f"{tmp}/table", schema, streamed=True)
     assert sorted((r.period, r.note) for r in got.collect()) == sorted(
         (r.period, r.note) for r in route(export, periods).where(F.col("period").isNotNull()).collect()
     )
