@@ -158,13 +158,13 @@ def _tokens_only() -> Column:
 def mix(docs: DataFrame, labelled: DataFrame, shares: dict[str, float] | None = None, least: float = 0.0, seed: int = 3) -> DataFrame:
     """Rows of ``docs`` as often as their rates say; with ``least`` 1 none is lost.
 
-    Rates depend on the text alone, so they are worked out where a row is, without a join.
+    Chances are stored beside their rows, so that texts are read once and nothing is joined.
     """
     model = learn_domains(labelled)
     if not model.domains:
         return docs
-    packed = model.with_chances(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
-    mixture = fit_mixture(stored(packed.drop("row", "text", "doc_id"), "domain-chances"), model, shares, least=least)
+    packed = stored(model.with_chances(docs.select(F.struct("*").alias("row"), "doc_id", "text")).drop("text"), "domain-chances")
+    mixture = fit_mixture(packed, model, shares, least=least)
     repeated = packed.withColumn("_rate", mixture.rate()).select("row", F.explode(F.array_repeat(F.lit(0), _copies(F.col("_rate"), seed))))
     return repeated.select("row.*")
 
