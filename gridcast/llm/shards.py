@@ -38,9 +38,10 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 16, bucket_bytes: int = 1
     shuffled = scattered.groupBy("bucket").agg(F.shuffle(bucket, F.lit(seed)).alias("records"))
     written = stored(shuffled.select("bucket", F.posexplode("records").alias("nth", "r")).select("bucket", "nth", "r.record"), "shuffled")
 
-    # One row per bucket: where its records begin in the order of all.
+    # One row per bucket: where its records begin in the order of all. Once it is stored, its
+    # size is known, and records are moved for the join only if it is too large to send around.
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    begins = written.groupBy("bucket").count().select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("begin"))
+    begins = stored(written.groupBy("bucket").count().select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("begin")), "buckets")
     order = F.col("begin") + F.col("nth")
     return written.join(begins, "bucket").select(
         "record.*", F.pmod(order, F.lit(shards)).cast("int").alias("shard"), F.floor(order / shards).alias("slot"))
