@@ -53,8 +53,10 @@ def best_paths(nodes: DataFrame, paths: int = 1) -> DataFrame:
         if len(levels) > most:
             raise ValueError("some messages reply to each other in a circle")
         above = level.select("conv_id", F.col("node").alias("parent"), F.col("parent").alias("next"), F.col("score").alias("more"))
-        level = stored(level.join(above, ["conv_id", "parent"], "left").select(
-            "conv_id", "node", F.col("next").alias("parent"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")), "replies")
+        # Messages that have reached their root are done and take no part in the join.
+        moved = level.where("parent is not null").join(above, ["conv_id", "parent"]).select(
+            "conv_id", "node", F.col("next").alias("parent"), (F.col("score") + F.col("more")).alias("score"))
+        level = stored(moved.unionByName(level.where("parent is null")), "replies")
         levels.append(level)
     leaves = level.join(levels[0].select("conv_id", F.col("parent").alias("node")).where("node is not null"), ["conv_id", "node"], "left_anti")
     if paths == 1:
