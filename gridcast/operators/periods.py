@@ -24,7 +24,7 @@ def detect_time_column(columns) -> str:
     for c in columns:
         if "time" in c.lower():
             return c
-    raise ValueError("cannot find a timestamp column in the weather export")
+    raise ValueError(f"none of these columns is named timestamp or has time in its name: {', '.join(columns)}")
 
 
 def parse_export_timestamps(export: DataFrame) -> DataFrame:

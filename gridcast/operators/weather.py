@@ -250,13 +250,21 @@ def zone_weather(obs: DataFrame, matches: DataFrame, time_col: str = "obs_time",
     return project_weather(joined, time_col=time_col)
 
 
-def zone_coverage(entries: DataFrame, usable: DataFrame, weather: DataFrame) -> DataFrame:
-    """One row per zone entry: its weather row count and status.
+def rows_per_zone(obs: DataFrame, matches: DataFrame) -> DataFrame:
+    """How many weather rows each matched zone gets: zone, rows.
+
+    Observations are counted per station before zones join, so their rows stay put.
+    """
+    counts = obs.groupBy("site_id").agg(F.count(F.lit(1)).alias("rows"))
+    return matches.join(counts, "site_id").groupBy("zone").agg(F.sum("rows").alias("rows"))
+
+
+def zone_coverage(entries: DataFrame, usable: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row per zone entry: its weather row count (from ``rows_per_zone``) and status.
 
     Status is 'invalid_coords' for entries without usable coordinates, else 'ok'
     when it has rows, else 'no_data' (no site in range or no observations).
     """
-    counts = weather.groupBy("zone").agg(F.count(F.lit(1)).alias("rows"))
     flagged = entries.select("zone").join(
         usable.select("zone").distinct().withColumn("_usable", F.lit(True)), "zone", "left"
     )
@@ -303,4 +311,4 @@ def weather_gaps(weather: DataFrame, zones: DataFrame, first: dt.date, last: dt.
 def require_some_weather(weather: DataFrame) -> None:
     """Fail when no zone got any weather row (checked without a full count)."""
     if weather.isEmpty():
-        raise RuntimeError("no weather retrieved for any zone; check coordinates and dates")
+        raise RuntimeError("no weather: no zone has a station in reach with observations in this window")

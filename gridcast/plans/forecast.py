@@ -44,9 +44,12 @@ def zones_for(profile: DataFrame, zones=None, extra=()) -> DataFrame:
     """The zone list to forecast, as (zone, zone_pos).
 
     ``zones`` as given (order and repeats kept), or else the profile's zones in
-    ascending order followed by the ``extra`` zones in the order given.
+    ascending order followed by the ``extra`` zones in the order given. Text is
+    a list with commas; blank entries don't count, and empty text asks for every zone.
     """
     spark = profile.sparkSession
+    if isinstance(zones, str):
+        zones = [z.strip() for z in zones.split(",") if z.strip()] if zones else None
     if zones is not None:
         return spark.createDataFrame(list(enumerate(zones)), "zone_pos int, zone string").select(
             "zone", "zone_pos"

@@ -41,11 +41,14 @@ def split_periods(export: DataFrame, out_path: str, periods: DataFrame,
     With ``overwrite=False`` stored periods that get no rows stay as they are;
     with ``overwrite=True`` they are removed. A period that receives rows is
     replaced either way, so a rerun after a stop leaves the same periods. The
-    summary counts rows per period and unrouted rows (period null).
+    summary counts rows per period and unrouted rows (period null); it is also
+    added to the reports beside ``out_path``.
     """
     routed = route(export, periods)
     sinks.write_periods(routed, out_path, overwrite=overwrite)
-    return SplitRun(routed, PR.period_summary(routed))
+    summary = PR.period_summary(routed)
+    sinks.add_report(summary, out_path)
+    return SplitRun(routed, summary)
 
 
 def stored_periods(spark: SparkSession, out_path: str, routed: DataFrame) -> DataFrame:
@@ -54,6 +57,11 @@ def stored_periods(spark: SparkSession, out_path: str, routed: DataFrame) -> Dat
     return sinks.read_periods(spark, out_path, data).select(*routed.columns)
 
 
+def zone_first(rows: DataFrame) -> DataFrame:
+    """The same rows with ``zone`` before the other columns."""
+    return rows.select("zone", *[c for c in rows.columns if c != "zone"])
+
+
 # ---------------------------------------------------------- jobs over tables
 
 def _export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,8 +133,8 @@ def split_weather_periods_replace(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def write_period_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The split's period folders read back, period as text."""
-    return _split(spark, tables_dir, overwrite=False)
+    """The split's period folders read back, zone first and period as text."""
+    return zone_first(_split(spark, tables_dir, overwrite=False))
 
 
 # ------------------------------------------------ DuckDB statements of results
@@ -145,5 +153,5 @@ PERIOD_SUMMARY_SQL = f"{_R}\nSELECT period, count(*) AS rows FROM routed GROUP B
 UNROUTED_WEATHER_ROWS_SQL = f"{_R}\nSELECT * EXCLUDE (period) FROM routed WHERE period IS NULL"
 SPLIT_WEATHER_PERIODS_SQL = f"{_R}\nSELECT {_COLS}, period FROM routed WHERE period IS NOT NULL"
 SPLIT_WEATHER_PERIODS_REPLACE_SQL = SPLIT_WEATHER_PERIODS_SQL
-WRITE_PERIOD_FILES_SQL = SPLIT_WEATHER_PERIODS_SQL
-STREAM_PERIOD_SPLIT_SQL = SPLIT_WEATHER_PERIODS_SQL
+WRITE_PERIOD_FILES_SQL = f"SELECT zone, * EXCLUDE (zone) FROM ({SPLIT_WEATHER_PERIODS_SQL})"
+STREAM_PERIOD_SPLIT_SQL = WRITE_PERIOD_FILES_SQL

@@ -32,7 +32,10 @@ MAX_KM = 50.0
 
 @dataclass
 class WeatherRun:
-    """What a weather job stored: the rows (read back) and the per-zone coverage."""
+    """What a weather job stored: the rows (read back) and the per-zone coverage.
+
+    The coverage is also added to the reports beside the stored rows.
+    """
 
     weather: DataFrame
     coverage: DataFrame
@@ -46,6 +49,14 @@ def extract(entries: DataFrame, sites: DataFrame, obs: DataFrame, lo: dt.datetim
     return W.zone_weather(W.filter_window(obs, lo, hi), matches)
 
 
+def coverage(entries: DataFrame, sites: DataFrame, obs: DataFrame, lo: dt.datetime, hi: dt.datetime,
+             max_km: float = MAX_KM) -> DataFrame:
+    """Per zone entry, the rows that ``extract`` has for it and its status."""
+    usable = parse_zone_coords(entries)
+    counts = W.rows_per_zone(W.filter_window(obs, lo, hi), W.match_sites(usable, sites, max_km))
+    return W.zone_coverage(entries, usable, counts)
+
+
 def backfill_weather(raw: DataFrame | None, entries: DataFrame, sites: DataFrame, obs: DataFrame,
                      out_path: str, start: dt.date | None = None, end: dt.date | None = None,
                      max_km: float = MAX_KM) -> WeatherRun:
@@ -63,7 +74,9 @@ def backfill_weather(raw: DataFrame | None, entries: DataFrame, sites: DataFrame
     W.require_some_weather(weather)
     sinks.write_weather(weather, out_path)
     stored = sinks.read_weather(spark_of(entries), out_path, _schema_of(weather))
-    return WeatherRun(stored, W.zone_coverage(entries, parse_zone_coords(entries), stored))
+    report = coverage(entries, sites, obs, lo, hi, max_km)
+    sinks.add_report(report, out_path)
+    return WeatherRun(stored, report)
 
 
 def refresh_month(entries: DataFrame, sites: DataFrame, obs: DataFrame, year: int, month: int,
@@ -81,7 +94,9 @@ def refresh_month(entries: DataFrame, sites: DataFrame, obs: DataFrame, year: in
     stored = sinks.read_months(spark, table_path).where(
         (F.col("year") == year) & (F.col("month") == month)
     )
-    return WeatherRun(stored, W.zone_coverage(entries, parse_zone_coords(entries), stored))
+    report = coverage(entries, sites, obs, lo, hi, max_km)
+    sinks.add_report(report.withColumns({"year": F.lit(year), "month": F.lit(month)}), table_path)
+    return WeatherRun(stored, report)
 
 
 def with_year_month(weather: DataFrame) -> DataFrame:
@@ -250,14 +265,19 @@ def write_weather_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows and status per zone for the load-span extract."""
-    return _backfill(spark, tables_dir).coverage
+    """Rows and status per zone for the load-span extract, without storing it.
+
+    Fails when no zone has any weather, as the extract does.
+    """
+    entries, sites, obs = _inputs(spark, tables_dir)
+    lo, hi = W.day_window(*L.collect_span(raw_load(spark, tables_dir)))
+    W.require_some_weather(extract(entries, sites, obs, lo, hi))
+    return coverage(entries, sites, obs, lo, hi)
 
 
 def zones_without_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zones that got no weather for the load span, with the reason."""
-    cov = _backfill(spark, tables_dir).coverage
-    return cov.where(F.col("status") != "ok").select("zone", "status")
+    return zone_coverage(spark, tables_dir).where(F.col("status") != "ok").select("zone", "status")
 
 
 def refresh_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,7 +316,7 @@ def backfill_and_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     extract_dir = new_output_dir(spark, "weather_extract")
     backfill_weather(raw_load(spark, tables_dir), entries, sites, obs, extract_dir)
     periods_dir = new_output_dir(spark, "weather_periods")
-    split_periods(read_weather_csv(spark, extract_dir), periods_dir,
+    split_periods(read_weather_csv(spark, extract_dir, line_breaks=False), periods_dir,
                   read_table(spark, tables_dir, "split_periods"))
     return sinks.read_periods(spark, periods_dir, WEATHER_SCHEMA).select(*WEATHER_SCHEMA.names, "period")
 

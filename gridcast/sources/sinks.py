@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.schemas import FORECAST_SCHEMA, WEATHER_MONTH_SCHEMA, WEATHER_SCHEMA
+from gridcast.sources.csv_text import STANDARD_QUOTES
 
 
 def _times_as_text(df: DataFrame, keep=()) -> DataFrame:
@@ -29,7 +30,7 @@ def _times_as_text(df: DataFrame, keep=()) -> DataFrame:
 
 
 #: Text keeps the spaces at its edges, in files and back.
-CSV_OPTIONS = {"header": True, "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_OPTIONS = STANDARD_QUOTES | {"header": True, "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 #: Files that may hold line breaks in text are read whole, so none may grow large.
 ROWS_PER_FILE = 1_000_000
 
@@ -78,6 +79,16 @@ def _read_csv(spark: SparkSession, schema: T.StructType, path: str, partition_co
     )
 
 
+def report_path(path: str) -> str:
+    """The folder of the reports on what is stored at ``path``, beside it."""
+    return f"{path.rstrip('/')}_reports"
+
+
+def add_report(report: DataFrame, path: str) -> None:
+    """Add a run's report to those on what is stored at ``path``, with its time."""
+    report.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(report_path(path))
+
+
 def write_forecast(forecast: DataFrame, path: str) -> None:
     """Store forecasts as CSV with a header, one partition per full date.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.plans.periods import route
+from gridcast.plans.periods import route, zone_first
 from gridcast.sources import sinks
 from gridcast.sources.tables import new_output_dir, read_table
 from gridcast.streaming.common import file_stream, run_available
@@ -56,4 +56,4 @@ def stream_period_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_available(q_rows)
     run_available(q_counts)
     schema = route(spark.read.parquet(pattern), periods).drop("period").schema
-    return sinks.read_periods(spark, f"{base}/table", schema, streamed=True)
+    return zone_first(sinks.read_periods(spark, f"{base}/table", schema, streamed=True))

@@ -13,11 +13,14 @@ from gridcast.functions.timeparse import parse_naive_timestamp
 from gridcast.operators import forecast as FC
 from gridcast.operators.weather import match_sites
 from gridcast.plans import weather as wx
+from gridcast.plans.forecast import zones_for
 from gridcast.plans.load import merge_clean_load, read_clean_store
 from gridcast.sources import sinks
 from gridcast.sources.load_files import read_load_csv
+from gridcast.sources.weather_export import read_weather_csv
 from gridcast.sources.zones import coord_issue
 from tests import fixtures
+from tests.conftest import write_text
 
 HOUR = dt.datetime(2020, 1, 5, 3)
 
@@ -113,3 +116,34 @@ def test_text_that_only_looks_right_is_unreadable(spark):
     assert [r[0] for r in frame.select(parse_decimal("t")).collect()] == [None] * 4
     frame = spark.createDataFrame([(t,) for t in ["['41.25', '-80']", "[41.25,-80.1] junk", '["41.25", -80.1]']], "t string")
     assert [r[0] for r in frame.select(coord_issue("t")).collect()] == ["not_array", "not_array", None]
+
+
+def test_load_files_with_unusual_names_and_headers(spark, tmp):
+    for name in ("a b", "a%20b", "a+b"):
+        write_text(f"{tmp}/in/{name}.csv", "datetime_beginning_ept,load_area,mw\n2025-01-01 00:00:00,A,1\n")
+    write_text(f"{tmp}/in/marked.csv", "\ufeffMW, Load_Area ,datetime_beginning_ept,more\n2,B,2025-01-01 00:00:00\n\n3,C,x,y\n")
+    rows = read_load_csv(spark, f"{tmp}/in").orderBy("source_file", "line_no").collect()
+    got = [(r.source_file.rsplit("/", 1)[1], r.line_no, r.load_area, r.mw, r.more) for r in rows]
+    assert got == [("a b.csv", 1, "A", "1", None), ("a%20b.csv", 1, "A", "1", None), ("a+b.csv", 1, "A", "1", None),
+                   ("marked.csv", 1, "B", "2", None), ("marked.csv", 2, "C", "3", "y")]
+
+
+def test_quoted_line_breaks_stay_inside_their_value(spark, tmp):
+    write_text(f"{tmp}/in/a.csv", 'datetime_beginning_ept,load_area,mw,note\nx,A,1,"two\nlines, ""quoted"""\ny,B,2,\n')
+    got = [(r.line_no, r.load_area, r.note) for r in read_load_csv(spark, f"{tmp}/in").orderBy("line_no").collect()]
+    assert got == [(1, "A", 'two\nlines, "quoted"'), (2, "B", None)]
+    assert [r.note for r in read_weather_csv(spark, f"{tmp}/in").orderBy("mw").collect()] == ['two\nlines, "quoted"', None]
+
+
+def test_reports_stand_beside_what_was_stored(spark, tmp):
+    for hours in ([HOUR], [HOUR, HOUR]):
+        wx.refresh_month(*_weather_inputs(spark, hours), 2020, 1, f"{tmp}/m")
+    reports = spark.read.parquet(sinks.report_path(f"{tmp}/m")).orderBy("reported_at").collect()
+    assert [(r.zone, r.rows, r.status, r.month) for r in reports] == [("AAAAA", 1, "ok", 1), ("AAAAA", 2, "ok", 1)]
+    assert sinks.read_months(spark, f"{tmp}/m").count() == 2
+
+
+def test_zones_may_be_given_as_text(spark):
+    profile = spark.createDataFrame([("A", 0, 0, 1.0)], "zone string, day_of_week int, hour int, load_mean double")
+    assert [r.zone for r in zones_for(profile, " BC, ,AECO").orderBy("zone_pos").collect()] == ["BC", "AECO"]
+    assert [r.zone for r in zones_for(profile, "").collect()] == ["A"]
