@@ -80,6 +80,25 @@ def test_shared_passages(make):
     assert shared_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_with_spread_changes_are_shared(make):
+    """Made-up passages with every n-th word or a random share of the words changed."""
+    def changed(words: list[str], places) -> list[str]:
+        return [f"new{make.random.randrange(10**6)}" if i in places else w for i, w in enumerate(words)]
+
+    kinds = {"eighth": (60, lambda n: range(4, n, 8)), "fifth": (100, lambda n: range(2, n, 5)), "twentieth": (60, lambda n: make.random.sample(range(n), n // 20)),
+             "some": (100, lambda n: make.random.sample(range(n), n // 15)), "many": (100, lambda n: make.random.sample(range(n), n * 18 // 100))}
+    texts, pairs = [], {}
+    for kind, (n, places) in kinds.items():
+        for _ in range(40):
+            passage = make.words(n)
+            pairs[len(texts) + 1, len(texts)] = kind
+            texts += [" ".join(make.words(30) + passage + make.words(30)), " ".join(make.words(20) + changed(passage, set(places(n))) + make.words(40))]
+    found = {(r.doc_id, r.other_id) for r in shared_passages(make.docs(texts)).collect()}
+    assert found <= set(pairs)
+    recall = {kind: sum(pairs[p] == kind for p in found) / 40 for kind in kinds}
+    assert min(recall.values()) >= 0.85, recall
+
+
 def test_texts_that_repeat_themselves_share_passages(make):
     loop = make.words(30)
     docs = make.table([(1, " ".join(loop * 4)), (2, " ".join(loop * 4)), (2, " ".join(loop * 4)), (None, " ".join(loop * 4))])
