@@ -99,6 +99,15 @@ def test_passages_with_spread_changes_are_shared(make):
     assert min(recall.values()) >= 0.85, recall
 
 
+def test_holders_of_a_part_do_not_hide_a_passage(make):
+    texts, want = [], set()
+    for _ in range(40):
+        passage, at = make.words(60), len(texts)
+        texts += [make.words(30) + passage[5:50] + make.words(30), make.words(20) + passage + make.words(20), passage + make.words(30)]
+        want.add((at + 2, at + 1))
+    assert {(r.doc_id, r.other_id) for r in shared_passages(make.docs([" ".join(t) for t in texts])).collect()} == want
+
+
 def test_texts_that_repeat_themselves_share_passages(make):
     loop = make.words(30)
     docs = make.table([(1, " ".join(loop * 4)), (2, " ".join(loop * 4)), (2, " ".join(loop * 4)), (None, " ".join(loop * 4))])
