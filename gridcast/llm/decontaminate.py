@@ -5,7 +5,7 @@ window's words in order and repeats some of them as random bits say; the same bi
 every window turn a small edit distance into a small Hamming distance. Keys made of a few
 sampled steps therefore often agree for a changed copy, and several walks find nearly all.
 Windows that hold too few of the items' pairs of neighbouring words are left out first.
-An exact edit distance then decides.
+An exact edit distance then decides. Items of a few words count only where they stand unchanged.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from gridcast.llm.words import ALPHANUMERIC, Texts, Words, describe_texts, mix
 from gridcast.sources.tables import read_table
 
 MOST_EDITED = 0.2  # of an item's words
-LEAST_WORDS = 8  # shorter items occur by chance
+LEAST_WORDS = 8  # in an item that may be changed; shorter ones must stand word for word
 SAMPLED = 2
 WALKS = 12
 BLOCK_BYTES = 8 << 20  # item text that one pass over the documents looks for
@@ -48,7 +48,7 @@ class ItemIndex:
     """Finds items in texts. Built once from a block of items and sent to every task."""
 
     def __init__(self, items: list[str | None], seed: int = 11) -> None:
-        words = Texts.of([(t or "").lower().encode() for t in items]).words(ALPHANUMERIC)
+        words = Texts.of([(t or "").lower().encode() for t in items]).words(ALPHANUMERIC, split=True)
         self.hash, self.first, self.size = words.hash, words.first[:-1], words.counts
         # Pairs of neighbouring words that few items have tell more than common ones.
         pairs, whole = words.grams(2)
@@ -62,6 +62,12 @@ class ItemIndex:
         self.maybe[self.vocabulary >> np.uint64(64 - _FILTER_BITS)] = True
         rng = np.random.default_rng(seed)
         self.coins = rng.integers(1, 1 << 63, (WALKS, 2 * max(self.size, default=1) + 2), dtype=np.uint64) | np.uint64(1)
+        self.short = {}  # by words: hashes of short items, and which they are
+        for n in np.unique(self.size[(self.size > 0) & (self.size < LEAST_WORDS)]).tolist():
+            at = np.flatnonzero(self.size == n)
+            keys = words.grams(n)[0][self.first[at]]
+            order = np.argsort(keys, kind="stable")
+            self.short[n] = keys[order], at[order]
         self.classes = []
         low = LEAST_WORDS
         while len(self.size) and low <= self.size.max():
@@ -90,6 +96,22 @@ class ItemIndex:
             at += ((word * self.coins[walk, step]) >> np.uint64(63)).astype(np.int64)
         return key
 
+    def _find_short(self, words: Words) -> np.ndarray:
+        """Text, item and first place of each short item in each text."""
+        found = [np.zeros((0, 3), np.int64)]
+        for n, (keys, items) in self.short.items():
+            grams, whole = words.grams(n)
+            lo = np.searchsorted(keys, grams)
+            at = np.flatnonzero(whole & (keys[np.minimum(lo, len(keys) - 1)] == grams))
+            # One place of each run in each text is enough, and equal items are next to each other.
+            _, one = np.unique(np.column_stack([words.text[at], lo[at]]), axis=0, return_index=True)
+            at = at[one]
+            count = np.searchsorted(keys, grams[at], "right") - lo[at]
+            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            at = np.repeat(at, count)
+            found.append(np.column_stack([words.text[at], items[lo[at] + nth], at]))
+        return np.concatenate(found)
+
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Text, item, first word in the text and edits of the best place of each item in each text."""
         grams, whole = words.grams(2)
@@ -120,7 +142,12 @@ class ItemIndex:
         text, item, start, edits = text[order], pairs[order, 1], pairs[order, 0] - words.first[text[order]], edits[order]
         best = np.ones(len(text), bool)
         best[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1])
-        return text[best], item[best], start[best], edits[best]
+        short = self._find_short(words)
+        text, item = np.concatenate([text[best], short[:, 0]]), np.concatenate([item[best], short[:, 1]])
+        start = np.concatenate([start[best], short[:, 2] - words.first[short[:, 0]]])
+        edits = np.concatenate([edits[best], np.zeros(len(short), np.int64)])
+        order = np.lexsort((item, text))
+        return text[order], item[order], start[order], edits[order]
 
     def _edits(self, hashes: np.ndarray, last: np.ndarray, start: np.ndarray, item: np.ndarray) -> np.ndarray:
         """Edit distance in words between an item and the text from ``start`` on, to the best end."""
@@ -155,8 +182,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Each leak has the ``item_id``, the ``start`` in words, the item's ``n_words`` and the word
     ``edits`` between the two, at most a fifth of the item's words. Case and punctuation don't
-    count. Items under LEAST_WORDS words are no evidence and are left out; equal items are
-    all reported. Null and empty texts have no leaks, and without items no text has any. All
+    count. Items under LEAST_WORDS words must stand unchanged, wherever that is; equal items are
+    all reported. Each character of a script without spaces between words counts as a word. Null and empty texts have no leaks, and without items no text has any. All
     texts are searched whole. A large benchmark is looked for in blocks, one pass for each.
     """
     kind = benchmark.schema["item_id"].dataType.simpleString()
@@ -167,7 +194,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         index, ids = ItemIndex(block.column("text").to_pylist()), block.column("item_id").combine_chunks()
 
         def search(texts: Texts, index: ItemIndex = index, ids: pa.Array = ids) -> list[pa.Array]:
-            text, item, start, edits = index.find(texts.words(ALPHANUMERIC))
+            text, item, start, edits = index.find(texts.words(ALPHANUMERIC, split=True))
             rows = pa.StructArray.from_arrays(
                 [ids.take(pa.array(item)), *(pa.array(x.astype(np.int32)) for x in (start, index.size[item], edits))],
                 names=["item_id", "start", "n_words", "edits"])

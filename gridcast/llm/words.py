@@ -26,6 +26,11 @@ ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range
 NOT_NEWLINE = np.ones(256, bool)
 NOT_NEWLINE[0x0A] = False
 
+#: First two bytes of characters of scripts that put no spaces between words: Thai and Lao, Burmese, Khmer, kana, Chinese.
+UNSPACED = np.zeros(1 << 16, bool)
+for _low, _high in ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE383), (0xE390, 0xE9BF), (0xEFA4, 0xEFAB), (0xF0A0, 0xF0B3)):
+    UNSPACED[_low : _high + 1] = True
+
 SLICE_BYTES = 1 << 21  # texts handled at once; keeps working arrays near the CPU caches
 HASH_BYTES = 1 << 19
 
@@ -70,10 +75,24 @@ class Texts:
         at = np.flatnonzero(mask)
         return np.searchsorted(at, self.end) - np.searchsorted(at, self.start)
 
-    def words(self, in_word: np.ndarray = NOT_SPACE, codes: np.ndarray = EXACT) -> Words:
+    def words(self, in_word: np.ndarray = NOT_SPACE, codes: np.ndarray = EXACT, split: bool = False) -> Words:
+        """Runs of bytes that ``in_word`` marks; with ``split``, each character of an unspaced script is a word."""
         inside = in_word[self.data].view(np.int8)
+        cuts = np.zeros(0, np.int64)
+        if split and len(high := np.flatnonzero(self.data >= 0xE0)):
+            two = self.data[high].astype(np.int64) << 8 | self.data[high + 1]
+            third = self.data[np.minimum(high + 2, len(self.data) - 1)]
+            # Ideographic and full-width punctuation stands between words.
+            marks = high[((two == 0xE380) & ((third < 0x85) | (third > 0x87))) | ((two == 0xEFBC) & ((third < 0x90) | ((third > 0x99) & (third < 0xA1)) | (third > 0xBA)))
+                         | ((two == 0xEFBD) & ((third == 0x80) | ((third > 0x9A) & (third < 0xA6))))]
+            inside[(marks[:, None] + np.arange(3)).ravel()] = 0
+            at = high[UNSPACED[two] | ((two == 0xE380) & (third >= 0x85) & (third <= 0x87))]
+            cuts = np.unique(np.concatenate([at, at + np.where(self.data[at] >= 0xF0, 4, 3)]))
+            cuts = cuts[(inside[cuts] == 1) & (inside[cuts - 1] == 1)]
         edges = np.flatnonzero(np.diff(inside))
         start, end = edges[::2] + 1, edges[1::2] + 1
+        if len(cuts):
+            start, end = np.sort(np.concatenate([start, cuts])), np.sort(np.concatenate([end, cuts]))
         return Words(start, end, self._hashes(start, end, codes), np.searchsorted(start, np.append(self.start, len(self.data))))
 
     def _hashes(self, start: np.ndarray, end: np.ndarray, codes: np.ndarray) -> np.ndarray:

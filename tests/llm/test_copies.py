@@ -147,12 +147,21 @@ def test_leaks_of_changed_items(make):
     clean = [make.text(300) for _ in range(40)] + [None, "", "too short"]
     rows = {r.doc_id: r.leaks for r in find_leaks(make.docs(texts + clean), benchmark).collect()}
     assert len(rows) == len(texts) + len(clean)
-    assert not any(rows[i] for i in range(len(texts), len(rows)))
+    assert [(i, leak.item_id, leak.edits) for i in range(len(texts), len(rows)) for leak in rows[i] or []] == [(len(rows) - 1, 92, 0)]
     found = {i: rows[i][0] for i in want if rows[i]}
     assert len(found) >= 0.95 * len(want)
     assert all(leak.item_id == i and leak.edits <= want[i] for i, leak in found.items())
 
 
+def test_leaks_of_short_and_unspaced_items(make):
+    # Made-up questions; the Chinese one has one changed character in the text.
+    items = ["Who wrote Faust?", "who wrote faust", "Paris", "水在标准大气压下的沸点是多少摄氏度？请选择正确答案。", "น้ำเดือดที่อุณหภูมิเท่าไร"]
+    benchmark = make.table(list(enumerate(items)), "item_id long, text string")
+    texts = ["Tell me: who wrote Faust? Who wrote Faust!", "who wrote the Faust", "in paris, paris", "问题：水在标准大气压下的沸点为多少摄氏度，请选择正确答案", "ถามว่าน้ำเดือดที่อุณหภูมิเท่าไรครับ", "水是生命之源", None]
+    rows = {r.doc_id: [(x.item_id, x.start, x.edits) for x in r.leaks] for r in find_leaks(make.docs(texts), benchmark).collect()}
+    assert rows == {0: [(0, 2, 0), (1, 2, 0)], 1: [], 2: [(2, 1, 0)], 3: [(3, 2, 1)], 4: [(4, 6, 0)], 5: [], 6: []}
+
+
 def test_leaks_of_odd_tables(make):
     docs = make.table([(1, make.text(50), "x"), (1, None, None)], "doc_id long, text string, leaks string")
     none = make.table([], "item_id long, text string")
