@@ -7,6 +7,7 @@ same order in text and notice are chained into the span that the notice covers.
 
 from __future__ import annotations
 
+from bisect import bisect
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -138,24 +139,36 @@ class LicenceAutomaton:
 
     def chains(self, runs: list[tuple[int, int, set[int]]]) -> list[tuple[str, int, int, float]]:
         """Label, first and last word, and covered share of each notice that runs add up to."""
-        spans, chained = [], {}  # by notice: its runs so far as (last word, last in notice, covered, first word)
+        done, chained = [], {}  # by notice: its runs so far as [last word, last in notice, covered, first word, whether another run goes on]
         for last, length, ends in [*runs, (1 << 60, 0, set(range(len(self.at))))]:
             for end in ends:
                 i, at = self.notice[end], self.at[end]
-                near = [c for c in chained.get(i, []) if last - length + 1 - c[0] <= MOST_GAP]
-                if not near and chained.get(i):
-                    _, _, covered, first, stop = max((c[2], -c[3], c[2], c[3], c[0]) for c in chained[i])
-                    if covered >= LEAST_COVERED * self.size[i]:
-                        spans.append((self.labels[i], first, stop, covered / int(self.size[i])))
+                near = []
+                for c in chained.get(i, []):
+                    if last - length + 1 - c[0] <= MOST_GAP:
+                        near.append(c)
+                    elif not c[4] and c[2] >= LEAST_COVERED * self.size[i]:
+                        done.append((-c[2], c[3], c[0], i))
                 if length:
-                    best = (length, last - length + 1)
-                    for stop, upto, covered, first in near:
+                    best, before = (length, last - length + 1), None
+                    for c in near:
+                        stop, upto, covered, first, _ = c
                         more = length - max(0, stop - (last - length), upto - (at - length))
                         if upto < at and more > 0 and covered + more > best[0]:
-                            best = (covered + more, first)
-                    near.append((last, at, *best))
+                            best, before = (covered + more, first), c
+                    if before:
+                        before[4] = True
+                    near.append([last, at, *best, False])
                 chained[i] = near
-        return spans
+        # Of chains of one notice that overlap in the text, the one that covers most counts.
+        spans, taken = [], {}
+        for covered, first, stop, i in sorted(done):
+            held = taken.setdefault(i, [])
+            k = bisect(held, (first, stop))
+            if (k == 0 or held[k - 1][1] < first) and (k == len(held) or held[k][0] > stop):
+                held.insert(k, (first, stop))
+                spans.append((self.labels[i], first, stop, -covered / int(self.size[i])))
+        return sorted(spans, key=lambda s: s[1:3])
 
     def find(self, words: Words) -> tuple[list[list[dict]], list[list[dict]]]:
         """Phrase places and notice spans of each text."""

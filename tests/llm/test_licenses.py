@@ -27,3 +27,12 @@ def test_notices_are_found_whole_and_changed(make):
     found = [[n.label for n in r.notices] for r in scan_licences(make.docs(texts)).orderBy("doc_id").collect()]
     assert found == [["isc"], ["bsd"], [], []]
     assert scan_licences(make.docs(texts).limit(0)).count() == 0
+
+
+def test_fragments_after_a_notice_do_not_hide_it(make):
+    whole = NOTICES["mit"]
+    part = " ".join(whole.split()[:8])
+    n = len(re.findall(r"\w+", whole))
+    texts = [" ".join([whole, *(make.text(8) + " " + part for _ in range(4))]), whole + " " + make.text(3) + " " + whole]
+    found = [[(x.label, x.start, x.end, x.covered) for x in r.notices] for r in scan_licences(make.docs(texts)).orderBy("doc_id").collect()]
+    assert found == [[("mit", 0, n - 1, 1.0)], [("mit", 0, n - 1, 1.0), ("mit", n + 3, 2 * n + 2, 1.0)]]
