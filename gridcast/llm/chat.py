@@ -35,13 +35,24 @@ def linear_trees(conversations: DataFrame) -> DataFrame:
     return conversations.select("conv_id", nth.alias("node"), F.when(nth > 1, nth - 1).alias("parent"), "role", "text", F.lit(0.0).alias("score"))
 
 
+def _wrapped(nodes: DataFrame) -> DataFrame:
+    """``conv_id`` inside a struct, which joins find equal where both ids are null."""
+    return nodes.withColumn("conv_id", F.struct("conv_id"))
+
+
 def best_paths(nodes: DataFrame, paths: int = 1) -> DataFrame:
     """``conv_id, leaf, node, back`` for the messages on the best root-to-leaf paths of each tree.
 
     ``nodes`` has unique ``conv_id, node`` with ``parent`` and ``score``; a message whose parent
     is null or missing is a root. Branches rank by the sum of their messages' scores, then by
     the smallest leaf; ``back`` counts steps up from the leaf. Parents in a circle are an error.
+    Messages with a null ``conv_id`` form one tree.
     """
+    return _paths(_wrapped(nodes), paths).withColumn("conv_id", F.col("conv_id.conv_id"))
+
+
+def _paths(nodes: DataFrame, paths: int) -> DataFrame:
+    """The same for wrapped ids."""
     known = nodes.select("conv_id", F.col("node").alias("parent"))
     score = F.coalesce("score", F.lit(0.0)).alias("score")
     up = nodes.join(known, ["conv_id", "parent"], "left_semi").select("conv_id", "node", "parent", score)
@@ -76,18 +87,20 @@ def format_chats(nodes: DataFrame, paths: int = 1, learn_role: str = "assistant"
 
     ``text`` is the ``parts`` one after another; those with ``learn`` true hold what
     ``learn_role`` said and nothing else. Marks inside messages are escaped, and null roles
-    and texts count as empty.
+    and texts count as empty. Messages with a null ``conv_id`` are one conversation, whose id
+    stays null.
     """
+    nodes = _wrapped(nodes)
     said = nodes.select("conv_id", "node", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("said"))
     turn = F.struct((-F.col("back")).alias("nth"), "role", "said")
-    chats = best_paths(nodes, paths).join(said, ["conv_id", "node"]).groupBy("conv_id", "leaf").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    chats = _paths(nodes, paths).join(said, ["conv_id", "node"]).groupBy("conv_id", "leaf").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     part = lambda text, learn: F.struct(text.alias("text"), learn.alias("learn"))
     role = lambda t: F.replace(escape(t["role"]), F.lit("\n"), F.lit("<\\n|"))
     parts = F.flatten(F.transform("turns", lambda t: F.array(
         part(F.concat(F.lit(START), role(t), F.lit("\n")), F.lit(False)),
         part(escape(t["said"]), t["role"] == learn_role),
         part(F.lit(f"{END}\n"), F.lit(False)))))
-    return chats.select("conv_id", "leaf", parts.alias("parts")).withColumn("text", F.array_join(F.transform("parts", lambda p: p["text"]), ""))
+    return chats.select("conv_id.conv_id", "leaf", parts.alias("parts")).withColumn("text", F.array_join(F.transform("parts", lambda p: p["text"]), ""))
 
 
 def read_turns(text: Column) -> Column:

@@ -42,3 +42,11 @@ def test_repeated_rows_and_nulls_are_turns(make):
     rows = make.table([(1, 1, "user", None), (1, 1, "user", None), (1, None, None, "x")], "conv_id long, turn int, role string, text string")
     text = format_chats(linear_trees(rows)).select(read_turns(F.col("text")).alias("t")).first().t
     assert [tuple(t) for t in text] == [("", "x"), ("user", ""), ("user", "")]
+
+
+def test_turns_without_a_conversation_id_are_one_conversation(make):
+    rows = make.table([(None, 1, "user", "a"), (None, 2, "assistant", "b"), (None, 3, "user", "c"), (0, 1, "user", "d")], "conv_id long, turn int, role string, text string")
+    trees = linear_trees(rows)
+    chats = format_chats(trees).select("conv_id", read_turns(F.col("text")).alias("turns")).collect()
+    assert {r.conv_id: [t.text for t in r.turns] for r in chats} == {None: ["a", "b", "c"], 0: ["d"]}
+    assert sorted(r.node for r in best_paths(trees).where("conv_id is null").collect()) == [1, 2, 3]
