@@ -1,14 +1,5 @@
 """Results stored in the shared folder, so that later steps and lost tasks read them again."""
 
-from __future__ import annotations
+from gridcast.sources.tables import stored
 
-from pyspark.sql import DataFrame
-
-from gridcast.sources.tables import new_output_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to a new folder under the shared one, and read back."""
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
