@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.sources.tables import stored
+
 
 def union_batches(dfs) -> DataFrame:
     """Union-all by column name; a column missing from a batch is null there."""
@@ -17,25 +19,23 @@ def union_batches(dfs) -> DataFrame:
 
 
 def with_global_position(df: DataFrame, order_cols, name: str = "pos") -> DataFrame:
-    """Add the 0-based position of each row in ascending ``order_cols`` order.
+    """Add the 0-based position (bigint) of each row in ascending ``order_cols`` order.
 
-    A distributed ``zipWithIndex``: the data is range-partitioned by a global
-    sort, each partition is counted, and a running total over the (few)
-    partition counts gives every partition its offset. No step gathers the rows
-    in one task. Rows equal in ``order_cols`` get distinct, arbitrary positions.
+    The rows are sorted across partitions and stored with their place, once, so every
+    later read, repeated tasks included, sees the same order. Each partition is counted,
+    and a running total over the (few) counts gives every partition its offset. No step
+    gathers the rows in one task. Rows equal in ``order_cols`` get distinct positions in
+    any order.
     """
-    sorted_df = df.orderBy(*order_cols).withColumn("_part", F.spark_partition_id())
-    sorted_df = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
-    # Positions in a partition are consecutive ids after the partition's first id.
-    bounds = sorted_df.groupBy("_part").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    offsets = bounds.withColumn(
-        "_offset",
-        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_part", "_first", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    placed = stored(df.orderBy(*order_cols).withColumn("_place", F.monotonically_increasing_id()), "positions")
+    part = F.shiftright("_place", 33)  # the upper bits of a place number its partition
+    counts = placed.groupBy(part.alias("_part")).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_offset"))
     return (
-        sorted_df.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("int"))
-        .drop("_part", "_mid", "_first", "_offset")
+        placed.join(F.broadcast(offsets), part == F.col("_part"))
+        .withColumn(name, F.col("_offset") + F.col("_place"))
+        .drop("_part", "_place", "_offset")
     )
 
 

@@ -58,7 +58,8 @@ def profile_gaps(profile: DataFrame) -> DataFrame:
 
 def all_zone_list(profile: DataFrame) -> DataFrame:
     """The default zone list: profile zones in ascending order with their position."""
-    return with_global_position(profile.select("zone").distinct(), ["zone"], "zone_pos")
+    listed = with_global_position(profile.select("zone").distinct(), ["zone"], "zone_pos")
+    return listed.withColumn("zone_pos", F.col("zone_pos").cast("int"))
 
 
 def split_zone_text(requests: DataFrame, id_col: str = "request_id", zones_col: str = "zones") -> DataFrame:

@@ -61,7 +61,7 @@ def zones_for(profile: DataFrame, zones=None, extra=()) -> DataFrame:
     )
     more = spark.createDataFrame([(1, i, z) for i, z in enumerate(extra)], "_grp int, _ord int, zone string")
     listed = with_global_position(known.unionByName(more), ["_grp", "_ord", "zone"], "zone_pos")
-    return listed.select("zone", "zone_pos")
+    return listed.select("zone", F.col("zone_pos").cast("int"))
 
 
 def predict_frame(profile: DataFrame, date, zones=None, extra=()) -> DataFrame:
