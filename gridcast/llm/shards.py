@@ -23,33 +23,36 @@ def text_bytes(text: str = "text"):
 def shuffle_into_shards(docs: DataFrame, shards: int = 16, bucket_bytes: int = 16 << 20, seed: int = 1) -> DataFrame:
     """Every record of ``docs`` once, with its ``shard`` (from 0) and ``slot`` (from 0 in each shard).
 
-    Shards differ by one record at most. Records are dealt by their place in ``docs``, not by
-    content, so repeated rows, ids and texts spread like any others; ``docs`` should be a
-    stored table, whose rows keep their places if a task runs again. Columns of ``docs``
-    named ``shard`` or ``slot`` are replaced. An empty table gives an empty one.
+    Shards differ by one record at most. ``docs`` must come from Parquet files: records are
+    dealt by file and row number, not by content, so repeated rows, ids and texts spread like
+    any others, and a task that runs again deals them alike. Columns of ``docs`` named
+    ``shard`` or ``slot`` are replaced. An empty table gives an empty one. Each bucket is a
+    partition of its own, about ``bucket_bytes`` large; raise it for tables so large that
+    this makes too many.
     """
     total = docs.agg(F.sum(text_bytes())).first()[0] or 0
     buckets = 1 + total // bucket_bytes
-    place = F.monotonically_increasing_id()
-    records = docs.drop("shard", "slot").select(F.struct("*").alias("record")).withColumn("place", place)
-    scattered = records.withColumn("bucket", F.pmod(F.xxhash64("place", F.lit(seed)), F.lit(buckets))).repartition("bucket")
-    in_place = lambda a, b: F.when(a["place"] < b["place"], -1).otherwise(1)
-    bucket = F.array_sort(F.collect_list(F.struct("place", "record")), in_place)
-    shuffled = scattered.groupBy("bucket").agg(F.shuffle(bucket, F.lit(seed)).alias("records"))
-    written = stored(shuffled.select("bucket", F.posexplode("records").alias("nth", "r")).select("bucket", "nth", "r.record"), "shuffled")
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index", F.lit(seed))
+    bucket = F.pmod(place, F.lit(buckets)).cast("int")
 
-    # One row per bucket: where its records begin in the order of all. Once it is stored, its
-    # size is known, and records are moved for the join only if it is too large to send around.
+    # How many records a bucket gets is known before any text moves, and so is where it begins
+    # in the order of all. There is one row per bucket.
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    begins = stored(written.groupBy("bucket").count().select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("begin")), "buckets")
+    sizes = docs.select(bucket.alias("bucket")).groupBy("bucket").count()
+    begins = stored(sizes.select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("begin")), "buckets")
+
+    records = docs.select(F.struct(*[c for c in docs.columns if c not in ("shard", "slot")]).alias("record"), place.alias("place"), bucket.alias("bucket"))
+    in_place = lambda a, b: F.when(a["place"] < b["place"], -1).otherwise(1)
+    members = F.array_sort(F.collect_list(F.struct("place", "record")), in_place)
+    shuffled = records.repartitionById(buckets, F.col("bucket")).groupBy("bucket").agg(F.shuffle(members, F.lit(seed)).alias("records"))
     order = F.col("begin") + F.col("nth")
-    return written.join(begins, "bucket").select(
-        "record.*", F.pmod(order, F.lit(shards)).cast("int").alias("shard"), F.floor(order / shards).alias("slot"))
+    return shuffled.join(F.broadcast(begins), "bucket").select("begin", F.posexplode("records").alias("nth", "r")).select(
+        "r.record.*", F.pmod(order, F.lit(shards)).cast("int").alias("shard"), F.floor(order / shards).alias("slot"))
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 16, seed: int = 1) -> None:
     """Write shuffled ``docs`` to one folder per shard under ``path``, which must not exist yet."""
-    shuffle_into_shards(docs, shards, seed=seed).write.partitionBy("shard").parquet(path)
+    shuffle_into_shards(stored(docs, "records"), shards, seed=seed).write.partitionBy("shard").parquet(path)
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
