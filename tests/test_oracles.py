@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from gridcast.plans import forecast as fc
+from gridcast.plans import history as hs
 from gridcast.plans import load as ld
 from gridcast.plans import periods as pr
 from gridcast.plans import weather as wx
@@ -78,6 +79,10 @@ CASES = [
     (pr.split_weather_periods, pr.SPLIT_WEATHER_PERIODS_SQL),
     (pr.split_weather_periods_replace, pr.SPLIT_WEATHER_PERIODS_REPLACE_SQL),
     (pr.write_period_files, pr.WRITE_PERIOD_FILES_SQL),
+    (hs.load_gaps, hs.LOAD_GAPS_SQL),
+    (hs.system_peaks, hs.SYSTEM_PEAKS_SQL),
+    (hs.hourly_zone_weather, hs.HOURLY_ZONE_WEATHER_SQL),
+    (hs.load_with_weather, hs.LOAD_WITH_WEATHER_SQL),
     (s_profile.stream_train_profile, fc.WEEKLY_PROFILE_SQL),
     (s_weather.stream_zone_weather, wx.STREAM_ZONE_WEATHER_SQL),
     (s_periods.stream_period_split, pr.STREAM_PERIOD_SPLIT_SQL),
