@@ -308,7 +308,7 @@ def weather_gaps(weather: DataFrame, zones: DataFrame, first: dt.date, last: dt.
     )
 
 
-def require_some_weather(weather: DataFrame) -> None:
-    """Fail when no zone got any weather row (checked without a full count)."""
-    if weather.isEmpty():
+def require_some_weather(coverage: DataFrame) -> None:
+    """Fail when no zone of a coverage report (``zone_coverage``) has any weather row."""
+    if coverage.where("rows > 0").isEmpty():
         raise RuntimeError("no weather: no zone has a station in reach with observations in this window")

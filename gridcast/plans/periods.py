@@ -18,6 +18,8 @@ from gridcast.plans import sqltext as sql
 from gridcast.sources import sinks
 from gridcast.sources.tables import new_output_dir, read_table
 
+COUNTED_PERIODS = 1000
+
 
 @dataclass
 class SplitRun:
@@ -42,11 +44,17 @@ def split_periods(export: DataFrame, out_path: str, periods: DataFrame,
     with ``overwrite=True`` they are removed. A period that receives rows is
     replaced either way, so a rerun after a stop leaves the same periods. The
     summary counts rows per period and unrouted rows (period null); it is also
-    added to the reports beside ``out_path``.
+    added to the reports beside ``out_path``. Rows are counted while they are written, so
+    the export is read once, unless there are more than ``COUNTED_PERIODS`` periods.
     """
     routed = route(export, periods)
-    sinks.write_periods(routed, out_path, overwrite=overwrite)
-    summary = PR.period_summary(routed)
+    labels = [r["label"] for r in periods.select(F.col("label").cast("string")).distinct().limit(COUNTED_PERIODS + 1).collect()]
+    if len(labels) > COUNTED_PERIODS:
+        sinks.write_periods(routed, out_path, overwrite=overwrite)
+        summary = PR.period_summary(routed)
+    else:
+        counts = sinks.write_periods(routed, out_path, overwrite=overwrite, labels=[*labels, None])
+        summary = export.sparkSession.createDataFrame([(p, n) for p, n in counts.items() if n], "period string, rows bigint")
     sinks.add_report(summary, out_path)
     return SplitRun(routed, summary)
 

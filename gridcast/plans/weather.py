@@ -23,8 +23,7 @@ from gridcast.plans.load import raw_load
 from gridcast.plans.periods import split_periods
 from gridcast.schemas import WEATHER_SCHEMA
 from gridcast.sources import sinks
-from gridcast.sources.tables import new_output_dir, read_table
-from gridcast.sources.weather_export import read_weather_csv
+from gridcast.sources.tables import new_output_dir, read_table, stored
 from gridcast.sources.zones import parse_zone_coords, zone_coord_issues as coord_issues, zone_entries
 
 MAX_KM = 50.0
@@ -51,10 +50,15 @@ def extract(entries: DataFrame, sites: DataFrame, obs: DataFrame, lo: dt.datetim
 
 def coverage(entries: DataFrame, sites: DataFrame, obs: DataFrame, lo: dt.datetime, hi: dt.datetime,
              max_km: float = MAX_KM) -> DataFrame:
-    """Per zone entry, the rows that ``extract`` has for it and its status."""
+    """Per zone entry, the rows that ``extract`` has for it and its status, stored.
+
+    Only stations and times are read for it. Fails when no zone has any weather.
+    """
     usable = parse_zone_coords(entries)
     counts = W.rows_per_zone(W.filter_window(obs, lo, hi), W.match_sites(usable, sites, max_km))
-    return W.zone_coverage(entries, usable, counts)
+    report = stored(W.zone_coverage(entries, usable, counts), "weather_coverage")
+    W.require_some_weather(report)
+    return report
 
 
 def backfill_weather(raw: DataFrame | None, entries: DataFrame, sites: DataFrame, obs: DataFrame,
@@ -70,13 +74,11 @@ def backfill_weather(raw: DataFrame | None, entries: DataFrame, sites: DataFrame
         start = start or span_start
         end = end or span_end
     lo, hi = W.day_window(start, end)
+    report = coverage(entries, sites, obs, lo, hi, max_km)
     weather = extract(entries, sites, obs, lo, hi, max_km)
-    W.require_some_weather(weather)
     sinks.write_weather(weather, out_path)
-    stored = sinks.read_weather(spark_of(entries), out_path, _schema_of(weather))
-    report = coverage(entries, sites, obs, lo, hi, max_km)
     sinks.add_report(report, out_path)
-    return WeatherRun(stored, report)
+    return WeatherRun(sinks.read_weather(spark_of(entries), out_path, _schema_of(weather)), report)
 
 
 def refresh_month(entries: DataFrame, sites: DataFrame, obs: DataFrame, year: int, month: int,
@@ -87,16 +89,11 @@ def refresh_month(entries: DataFrame, sites: DataFrame, obs: DataFrame, year: in
     month has no rows; an invalid month number is an error.
     """
     lo, hi = W.month_window(year, month)
-    weather = with_year_month(extract(entries, sites, obs, lo, hi, max_km))
-    W.require_some_weather(weather)
-    sinks.write_month(weather, table_path)
-    spark = spark_of(entries)
-    stored = sinks.read_months(spark, table_path).where(
-        (F.col("year") == year) & (F.col("month") == month)
-    )
     report = coverage(entries, sites, obs, lo, hi, max_km)
+    sinks.write_month(with_year_month(extract(entries, sites, obs, lo, hi, max_km)), table_path)
     sinks.add_report(report.withColumns({"year": F.lit(year), "month": F.lit(month)}), table_path)
-    return WeatherRun(stored, report)
+    rows = sinks.read_months(spark_of(entries), table_path)
+    return WeatherRun(rows.where((F.col("year") == year) & (F.col("month") == month)), report)
 
 
 def with_year_month(weather: DataFrame) -> DataFrame:
@@ -112,7 +109,7 @@ def _months(first: tuple[int, int], last: tuple[int, int]):
 
 def rebuild_months(entries: DataFrame, sites: DataFrame, obs: DataFrame, table_path: str,
                    first: tuple[int, int] = (2016, 1), last: tuple[int, int] = (2025, 12),
-                   months_per_job: int = 12, max_km: float = MAX_KM) -> DataFrame:
+                   months_per_job: int = 60, max_km: float = MAX_KM) -> DataFrame:
     """Refresh every month from ``first`` through ``last`` into the year/month table.
 
     Months are written in jobs of ``months_per_job`` consecutive months, each a
@@ -265,13 +262,12 @@ def write_weather_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows and status per zone for the load-span extract, without storing it.
+    """Rows and status per zone for the load-span extract, without making it.
 
     Fails when no zone has any weather, as the extract does.
     """
     entries, sites, obs = _inputs(spark, tables_dir)
     lo, hi = W.day_window(*L.collect_span(raw_load(spark, tables_dir)))
-    W.require_some_weather(extract(entries, sites, obs, lo, hi))
     return coverage(entries, sites, obs, lo, hi)
 
 
@@ -314,10 +310,9 @@ def backfill_and_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill the load-span extract, then split the stored extract into periods."""
     entries, sites, obs = _inputs(spark, tables_dir)
     extract_dir = new_output_dir(spark, "weather_extract")
-    backfill_weather(raw_load(spark, tables_dir), entries, sites, obs, extract_dir)
+    extracted = backfill_weather(raw_load(spark, tables_dir), entries, sites, obs, extract_dir).weather
     periods_dir = new_output_dir(spark, "weather_periods")
-    split_periods(read_weather_csv(spark, extract_dir, line_breaks=False), periods_dir,
-                  read_table(spark, tables_dir, "split_periods"))
+    split_periods(extracted, periods_dir, read_table(spark, tables_dir, "split_periods"))
     return sinks.read_periods(spark, periods_dir, WEATHER_SCHEMA).select(*WEATHER_SCHEMA.names, "period")
 
 

@@ -9,7 +9,7 @@ overwrite clears the whole table folder first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,6 +79,15 @@ def _read_csv(spark: SparkSession, schema: T.StructType, path: str, partition_co
     )
 
 
+def _gathered(df: DataFrame, *partition_cols: str) -> DataFrame:
+    """``df`` with the rows of each partition folder together, so that few tasks write to it.
+
+    Adaptive execution splits a folder's rows over tasks where they are many and joins small
+    folders in one task, from the sizes it sees; the rows aren't read beforehand.
+    """
+    return df.hint("rebalance", *partition_cols)
+
+
 def report_path(path: str) -> str:
     """The folder of the reports on what is stored at ``path``, beside it."""
     return f"{path.rstrip('/')}_reports"
@@ -129,13 +138,14 @@ def write_month(weather: DataFrame, path: str) -> None:
     Only the year and month partitions present in ``weather`` are replaced;
     every other stored month stays as it is. Rows are sorted by zone and time
     within each partition. Every file has all measures, null where ``weather``
-    lacks one, so months written at different times agree.
+    lacks one, so months written at different times agree. A month is written by one task,
+    or by several if it is large.
     """
     have = set(weather.columns)
     weather = weather.select(*[F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name)
                                for f in WEATHER_MONTH_SCHEMA.fields])
     (
-        _csv_writer(weather.sortWithinPartitions("year", "month", "zone", "timestamp"), ("year", "month"))
+        _csv_writer(_gathered(weather, "year", "month").sortWithinPartitions("year", "month", "zone", "timestamp"), ("year", "month"))
         .partitionBy("year", "month")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -149,24 +159,30 @@ def read_months(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_periods(routed: DataFrame, path: str, overwrite: bool = False,
-                  period_col: str = "period") -> None:
+                  period_col: str = "period", labels=None) -> dict | None:
     """Write each period's rows to its own CSV folder with a header.
 
     Rows without a period are not written. A period that receives rows replaces
     its previous content either way. With ``overwrite=False`` stored periods
     that get no rows stay; with ``overwrite=True`` the whole table is cleared
     first, so only the periods of this write remain. Give the table its own
-    folder: the clearing covers everything under ``path``.
+    folder: the clearing covers everything under ``path``. Returns the rows of each of
+    ``labels`` (periods, or None for rows without one), counted as they are written.
     """
     mode = "static" if overwrite else "dynamic"
+    rows, counted = _gathered(routed, period_col), Observation()
+    if labels is not None:
+        # Counted after the rows were moved, so that a repeated task doesn't count twice.
+        rows = rows.observe(counted, F.count(F.lit(1)).alias("all"), *[F.count_if(F.col(period_col).eqNullSafe(F.lit(l))).alias(f"n{i}") for i, l in enumerate(labels)])
     (
-        _csv_writer(routed.where(F.col(period_col).isNotNull()), (period_col,))
+        _csv_writer(rows.where(F.col(period_col).isNotNull()), (period_col,))
         .option("maxRecordsPerFile", ROWS_PER_FILE)
         .partitionBy(period_col)
         .mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .csv(path)
     )
+    return None if labels is None else {l: counted.get.get(f"n{i}", 0) for i, l in enumerate(labels)}
 
 
 def read_periods(spark: SparkSession, path: str, data_schema: T.StructType,

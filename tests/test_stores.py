@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from gridcast.sources import sinks
 from gridcast.sources.load_files import read_load_csv
 from gridcast.sources.weather_export import read_weather_csv
 from gridcast.sources.zones import coord_issue
+from gridcast.streaming.weather import stream_zone_weather
 from tests import fixtures
 from tests.conftest import write_text
 
@@ -147,3 +149,53 @@ def test_zones_may_be_given_as_text(spark):
     profile = spark.createDataFrame([("A", 0, 0, 1.0)], "zone string, day_of_week int, hour int, load_mean double")
     assert [r.zone for r in zones_for(profile, " BC, ,AECO").orderBy("zone_pos").collect()] == ["BC", "AECO"]
     assert [r.zone for r in zones_for(profile, "").collect()] == ["A"]
+
+
+def weather_tables(spark, folder: str, zone: str) -> str:
+    """Made-up stored tables: one zone beside one station, some of whose reports hold a fraction of a second."""
+    at = dt.datetime(2025, 11, 1, 1)
+    load = spark.createDataFrame([("f.csv", 1, "2025-11-01 00:00:00", zone, "5")],
+                                 "source_file string, line_no long, datetime_beginning_ept string, load_area string, mw string")
+    obs = fixtures.observations(spark).limit(0).unionByName(spark.createDataFrame(
+        [("site_a", at, 1.0), ("site_a", at.replace(microsecond=500_000), 2.0), ("site_a", at.replace(month=10), 3.0)],
+        "site_id string, obs_time timestamp_ntz, temp double"), allowMissingColumns=True)
+    for m in ("dwpt", "prcp", "wspd", "pres", "coco"):
+        obs = obs.withColumn(m, F.lit(None).cast("double"))
+    tables = {"load_readings": load, "weather_obs": obs, "weather_sites": fixtures.sites(spark), "split_periods": fixtures.default_periods(spark),
+              "load_areas": spark.createDataFrame([(zone, "[40.0, -75.0]")], "area_code string, coords_json string")}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_observations_between_seconds_reach_their_period(spark, tmp):
+    rows = wx.backfill_and_split(spark, weather_tables(spark, tmp, "Z1")).collect()
+    assert sorted((r.temp, r.timestamp.microsecond, r.period) for r in rows) == [(1.0, 0, "2025_nov"), (2.0, 500_000, "2025_nov")]
+
+
+def test_streamed_months_keep_quotes_and_edge_spaces(spark, tmp):
+    folder = weather_tables(spark, tmp, ' "Q", \\1 ')
+    streamed = sorted(stream_zone_weather(spark, folder).collect(), key=lambda r: r.temp)
+    assert [r.zone for r in streamed] == [' "Q", \\1 '] * 3
+    assert streamed == sorted(wx.rebuild_weather_months(spark, folder).collect(), key=lambda r: r.temp)
+
+
+def files_of(path: str, partition: str) -> int:
+    return len(list(pathlib.Path(path).glob(f"{partition}/*.csv")))
+
+
+def test_few_files_per_month_and_period_but_several_tasks_for_a_large_one(spark, tmp):
+    minutes = F.timestamp_add("MINUTE", F.col("id").cast("int"), F.lit("2025-10-30 00:00:00").cast("timestamp_ntz"))
+    rows = spark.range(0, 40_000, 1, 20).select(minutes.alias("timestamp"), F.lit("Z1").alias("zone"), F.rand(1).alias("temp"))
+    rows = wx.with_year_month(rows)
+    sinks.write_month(rows, f"{tmp}/months")
+    assert [files_of(f"{tmp}/months", f"year=2025/month={m}") for m in (10, 11)] == [1, 1]
+    counts = sinks.write_periods(rows.withColumn("period", F.when(F.col("month") != 10, "late")), f"{tmp}/periods", labels=["late", "none", None])
+    assert (files_of(f"{tmp}/periods", "period=late"), counts) == (1, {"late": 40_000 - 2880, "none": 0, None: 2880})
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        sinks.write_month(rows, f"{tmp}/months")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert files_of(f"{tmp}/months", "year=2025/month=10") == 1 < files_of(f"{tmp}/months", "year=2025/month=11")
+    assert sinks.read_months(spark, f"{tmp}/months").count() == 40_000
