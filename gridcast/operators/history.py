@@ -1,4 +1,4 @@
-"""What the clean load history shows: hours that are missing, and the highest system loads.
+"""What the clean load history shows: missing hours, system peaks and doubtful readings.
 
 The history has one reading per zone and time, so a zone has at most a few thousand rows a
 year and windows over a single zone stay small, however many zones and files there are.
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions import hour_start
+from gridcast.operators.forecast import apply_fallbacks, hour_means, zone_hour_means
 
 
 def skipped_by_clock(hour: Column) -> Column:
@@ -17,6 +18,19 @@ def skipped_by_clock(hour: Column) -> Column:
     return (F.hour(hour) == 2) & (F.month(hour) == 3) & (F.weekday(hour.cast("date")) == 6) & F.dayofmonth(hour).between(8, 14)
 
 
+def hours_between(first: Column, last: Column) -> Column:
+    """Clock hours from one full hour to another, by the calendar: differences of timestamps
+    would follow the session's clock changes."""
+    return F.date_diff(last.cast("date"), first.cast("date")) * 24 + F.hour(last) - F.hour(first)
+
+
+def _uncovered(load: DataFrame) -> DataFrame:
+    """Each covered hour (``hour``) that has ``missing`` hours after it before the next covered one."""
+    hours = load.select("zone", hour_start("timestamp").alias("hour")).distinct()
+    following = F.lead("hour").over(Window.partitionBy("zone").orderBy("hour"))
+    return hours.withColumn("missing", hours_between(F.col("hour"), following) - 1).where("missing > 0")
+
+
 def load_gaps(load: DataFrame) -> DataFrame:
     """Longest runs of clock hours without a reading, between a zone's first and last reading.
 
@@ -24,15 +38,53 @@ def load_gaps(load: DataFrame) -> DataFrame:
     by any reading in it. A run that is only the hour skipped by the clock change is no gap;
     in a longer run that hour counts. Only ``zone`` and ``timestamp`` of ``load`` are read.
     """
-    hours = load.select("zone", hour_start("timestamp").alias("hour")).distinct()
-    following = F.lead("hour").over(Window.partitionBy("zone").orderBy("hour"))
-    first, last = F.timestamp_add("HOUR", F.lit(1), F.col("hour")), F.timestamp_add("HOUR", F.lit(-1), F.col("next"))
-    gaps = hours.withColumn("next", following).select("zone", first.alias("first_missing"), last.alias("last_missing")).where("first_missing <= last_missing")
-    # Counted on the calendar, since a difference of timestamps follows the session's clock changes.
-    days = F.date_diff(F.col("last_missing").cast("date"), F.col("first_missing").cast("date"))
-    missing = days * 24 + F.hour("last_missing") - F.hour("first_missing") + 1
-    only_skipped = (missing == 1) & skipped_by_clock(F.col("first_missing"))
-    return gaps.where(~only_skipped).withColumn("missing_hours", missing.cast("bigint"))
+    hour = lambda n: F.timestamp_add("HOUR", n, F.col("hour"))
+    gaps = _uncovered(load).select("zone", hour(F.lit(1)).alias("first_missing"), hour(F.col("missing")).alias("last_missing"), F.col("missing").cast("bigint").alias("missing_hours"))
+    return gaps.where(~((F.col("missing_hours") == 1) & skipped_by_clock(F.col("first_missing"))))
+
+
+def complete_series(load: DataFrame, profile: DataFrame) -> DataFrame:
+    """``load`` with its missing hours filled: ``zone``, ``timestamp``, ``load_mw``, ``filled``.
+
+    A missing hour gets the mean of the nearest earlier and the nearest later reading of its
+    zone at the same weekday and hour, or the only one there is. Without any, it gets the
+    fallbacks of ``profile``, and the job fails if those have no value. The hour that clocks
+    skip in March is never filled.
+    """
+    nth = F.explode(F.sequence(F.lit(1), F.col("missing")))
+    missing = _uncovered(load).select("zone", "hour", nth.alias("nth")).select(
+        "zone", F.timestamp_add("HOUR", F.col("nth"), F.col("hour")).alias("timestamp"), F.lit(None).cast("double").alias("load_mw"), F.lit(True).alias("filled"))
+    rows = load.select("zone", "timestamp", "load_mw", F.lit(False).alias("filled")).unionByName(missing.where(~skipped_by_clock(F.col("timestamp"))))
+    rows = rows.withColumns({"day_of_week": F.weekday(F.col("timestamp").cast("date")), "hour": F.hour("timestamp")})
+    same = Window.partitionBy("zone", "day_of_week", "hour")
+    nearest = lambda order: F.last("load_mw", ignorenulls=True).over(same.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    rows = rows.withColumn("earlier", nearest(F.asc("timestamp"))).withColumn("later", nearest(F.desc("timestamp")))
+    around = F.coalesce((F.col("earlier") + F.col("later")) / 2, "earlier", "later")
+    known = rows.withColumn("load_mean", F.when(F.col("filled"), around).otherwise(F.col("load_mw")))
+    return apply_fallbacks(known, zone_hour_means(profile), hour_means(profile)).select("zone", "timestamp", F.col("pred").alias("load_mw"), "filled")
+
+
+def _median(values: Column) -> Column:
+    """The middle of a non-empty array, or the mean of its middle two."""
+    ordered, n = F.array_sort(values), F.size(values)
+    at = lambda i: F.get(ordered, F.floor(i).cast("int"))
+    return (at((n - 1) / 2) + at(n / 2)) / 2
+
+
+def suspect_readings(load: DataFrame, days: int = 14, least: int = 7, most_spreads: float = 10.0) -> DataFrame:
+    """Readings far from those of their zone at the same hour on the surrounding days.
+
+    ``usual_mw`` is the median of the readings up to ``days`` days away, the reading itself
+    included, and ``spread_mw`` their median distance from it. A reading that has at least
+    ``least`` of them is suspect if it lies more than ``most_spreads`` spreads away. Other
+    columns pass through. Each window holds a month of one hour at most.
+    """
+    day = F.date_diff(F.col("timestamp").cast("date"), F.lit("1970-01-01").cast("date"))
+    around = Window.partitionBy("zone", F.hour("timestamp")).orderBy(day).rangeBetween(-days, days)
+    rows = load.withColumn("_near", F.collect_list("load_mw").over(around)).where(F.size("_near") >= least)
+    rows = rows.withColumn("usual_mw", _median(F.col("_near")))
+    rows = rows.withColumn("spread_mw", _median(F.transform("_near", lambda x: F.abs(x - F.col("usual_mw")))))
+    return rows.where(F.abs(F.col("load_mw") - F.col("usual_mw")) > most_spreads * F.col("spread_mw")).drop("_near")
 
 
 def system_peaks(load: DataFrame, per_year: int = 5) -> DataFrame:

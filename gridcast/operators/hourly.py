@@ -70,3 +70,46 @@ def with_weather(load: DataFrame, weather: DataFrame) -> DataFrame:
     """
     hourly = weather.withColumnRenamed("timestamp", "_hour")
     return load.withColumn("_hour", hour_start("timestamp")).join(hourly, ["zone", "_hour"], "left").drop("_hour")
+
+
+def temperature_response(load: DataFrame, mild: float = 18.0) -> DataFrame:
+    """Megawatts per degree of cold and of heat for each zone and hour of the day.
+
+    Least squares over the rows of ``load`` with a ``temp``: ``base_mw`` plus ``heating_mw`` for
+    each degree below ``mild`` and ``cooling_mw`` for each above. All three are null unless there
+    are three different temperatures, one on each side. ``readings`` counts the rows. The fit
+    needs only means and covariances, which Spark combines before and after the shuffle.
+    """
+    rows = load.where(F.col("temp").isNotNull()).select(
+        "zone", F.hour("timestamp").alias("hour"), "temp", F.col("load_mw").alias("y"),
+        F.greatest(F.lit(mild) - F.col("temp"), F.lit(0.0)).alias("cold"), F.greatest(F.col("temp") - mild, F.lit(0.0)).alias("heat"))
+    pairs = {"cc": ("cold", "cold"), "hh": ("heat", "heat"), "ch": ("cold", "heat"), "cy": ("cold", "y"), "hy": ("heat", "y")}
+    sums = rows.groupBy("zone", "hour").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_distinct("temp").alias("temps"), *[F.avg(c).alias(c) for c in ("cold", "heat", "y")],
+        F.min("temp").alias("low"), F.max("temp").alias("high"), *[F.covar_pop(a, b).alias(name) for name, (a, b) in pairs.items()])
+    c = {name: F.col(name) for name in pairs}
+    unique = (F.col("temps") >= 3) & (F.col("low") < mild) & (F.col("high") > mild)
+    whole = F.when(unique, c["cc"] * c["hh"] - c["ch"] * c["ch"])
+    heating = F.try_divide(c["cy"] * c["hh"] - c["hy"] * c["ch"], whole)
+    cooling = F.try_divide(c["hy"] * c["cc"] - c["cy"] * c["ch"], whole)
+    fitted = sums.withColumns({"heating_mw": heating, "cooling_mw": cooling})
+    base = F.col("y") - F.col("heating_mw") * F.col("cold") - F.col("cooling_mw") * F.col("heat")
+    return fitted.select("zone", "hour", "readings", base.alias("base_mw"), "heating_mw", "cooling_mw")
+
+
+def station_agreement(hours: DataFrame, sites: DataFrame, max_km: float = 50.0) -> DataFrame:
+    """How far each station's hourly values lie from the median of its neighbours', by year and measure.
+
+    ``hours`` is a stored table as ``station_hours`` gives it. Neighbours are the other stations
+    within ``max_km``. Result: ``site_id``, ``year``, ``measure``, the compared ``hours``,
+    ``mean_diff`` and ``mean_abs_diff``. The pairs are broadcast after a size check, so a
+    station's hours move once for each of its neighbours, already reduced to one row an hour.
+    """
+    measures = [c for c in hours.columns if c not in ("site_id", "hour")]
+    stations = sites.select(F.col("site_id").alias("station"), "lat", "lon")
+    pairs = nearby_sites(stations, sites, max_km, key="station").where("station <> site_id").select("station", "site_id")
+    near = hours.join(broadcast_if_small(pairs, PAIR_ROWS), "site_id").groupBy(F.col("station").alias("site_id"), "hour").agg(*[F.median(m).alias(f"near_{m}") for m in measures])
+    off = F.array(*[F.struct(F.lit(m).alias("measure"), (F.col(m) - F.col(f"near_{m}")).alias("diff")) for m in measures])
+    diffs = hours.join(near, ["site_id", "hour"]).select("site_id", F.year("hour").alias("year"), F.inline(off)).where("diff IS NOT NULL")
+    return diffs.groupBy("site_id", "year", "measure").agg(
+        F.count(F.lit(1)).alias("hours"), F.avg("diff").alias("mean_diff"), F.avg(F.abs("diff")).alias("mean_abs_diff"))

@@ -202,6 +202,13 @@ def predict_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_forecast(spark, out)
 
 
+def predict_listed_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast 2025-11-12 for every zone of the coordinate table, named in one text with commas."""
+    codes = F.array_sort(F.collect_list("area_code"))
+    text = read_table(spark, tables_dir, "load_areas").agg(F.array_join(codes, ", ")).first()[0]
+    return FC.finish_forecast(predict_frame(_stored_profile(spark, tables_dir), "2025-11-12", zones=text), keep=("zone_pos",))
+
+
 def write_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store 2025-11-12, 2025-11-17, then 2025-11-12 again in one place; each day once."""
     model = new_output_dir(spark, "profile")
@@ -349,6 +356,15 @@ WRITE_FORECAST_SQL = f"""{_P}
 SELECT date, zone, timestamp, {sql.rounded('pred')} AS pred_load_mw
 FROM ({_all_zone_rows("SELECT DATE '2025-11-12' AS date UNION ALL SELECT DATE '2025-11-17'")})"""
 
+PREDICT_LISTED_ZONES_SQL = f"""{_P},
+named AS (
+  SELECT list_filter(list_transform(string_split(string_agg(area_code, ', ' ORDER BY area_code), ','), lambda z: {sql.strip('z')}), lambda z: z <> '') AS lst
+  FROM load_areas
+),
+listed AS (SELECT CAST(unnest(range(len(lst))) AS INTEGER) AS zone_pos, unnest(lst) AS zone FROM named)
+SELECT zone_pos, date, zone, timestamp, {sql.rounded('pred')} AS pred_load_mw
+FROM ({sql.forecast_rows("SELECT *, DATE '2025-11-12' AS date FROM listed", "date")})"""
+
 _ZONE_LISTS = f"""
 lists AS (
   SELECT request_id, target_date, zones,

@@ -47,6 +47,30 @@ def load_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return HR.with_weather(clean, hourly_zone_weather(spark, tables_dir))
 
 
+def complete_load_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean reading, and a value for each hour that a zone's history lacks."""
+    clean = stored(L.clean_load_series(raw_load(spark, tables_dir)).select("zone", "timestamp", "load_mw"), "clean_load")
+    return H.complete_series(clean, stored(FC.weekly_profile(L.add_load_calendar(clean)), "profile"))
+
+
+def suspect_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable loads that are implausible beside the same hour of the surrounding days."""
+    found = H.suspect_readings(L.clean_load_series(raw_load(spark, tables_dir)))
+    return found.select("zone", "timestamp", "load_mw", "usual_mw", "spread_mw", "source_file", "line_no")
+
+
+def temperature_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a degree of cold or heat adds to each zone's load, by hour of the day."""
+    return HR.temperature_response(load_with_weather(spark, tables_dir))
+
+
+def station_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station beside its neighbours within 50 km, by year and measure, to expose faulty ones."""
+    measures = [m for m in WEATHER_MEASURES if m != "coco"]  # a condition code has no median
+    hours = stored(HR.station_hours(read_table(spark, tables_dir, "weather_obs"), measures), "station_hours")
+    return HR.station_agreement(hours, read_table(spark, tables_dir, "weather_sites"), MAX_KM)
+
+
 def _stored_load_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored(load_with_weather(spark, tables_dir), "load_with_weather")
 
@@ -128,3 +152,48 @@ SELECT c.zone, c.timestamp, c.load_mw, coalesce(p.load_mean,
          (SELECT avg(load_mean) FROM profile h WHERE h.hour = hour(c.timestamp))) AS profile_mw
 FROM clean c JOIN bounds ON c.timestamp >= cutoff
 LEFT JOIN profile p ON p.zone = c.zone AND p.dow = isodow(c.timestamp) AND p.hour = hour(c.timestamp)"""
+
+COMPLETE_LOAD_SERIES_SQL = f"""WITH {_CLEAN},{sql.PROFILE},
+covered AS (SELECT DISTINCT zone, date_trunc('hour', timestamp) AS h FROM clean),
+spans AS (SELECT zone, min(h) AS lo, max(h) AS hi FROM covered GROUP BY zone),
+missing AS (
+  SELECT * FROM (SELECT s.zone, r.range AS h FROM spans s, range(s.lo, s.hi, INTERVAL 1 HOUR) r EXCEPT SELECT zone, h FROM covered)
+  WHERE NOT (hour(h) = 2 AND month(h) = 3 AND isodow(h) = 7 AND day(h) BETWEEN 8 AND 14)
+),
+keyed AS (SELECT zone, timestamp, load_mw, isodow(timestamp) AS d, hour(timestamp) AS o FROM clean),
+near AS (
+  SELECT m.zone, m.h, e.load_mw AS earlier, l.load_mw AS later
+  FROM (SELECT *, isodow(h) AS d, hour(h) AS o FROM missing) m
+  ASOF LEFT JOIN keyed e ON e.zone = m.zone AND e.d = m.d AND e.o = m.o AND e.timestamp < m.h
+  ASOF LEFT JOIN keyed l ON l.zone = m.zone AND l.d = m.d AND l.o = m.o AND l.timestamp > m.h
+)
+SELECT zone, timestamp, load_mw, false AS filled FROM clean
+UNION ALL
+SELECT n.zone, n.h, coalesce((earlier + later) / 2, earlier, later, zh.fallback_zone_hour, hh.fallback_hour), true
+FROM near n LEFT JOIN zh ON zh.zone = n.zone AND zh.hour = hour(n.h) LEFT JOIN hh ON hh.hour = hour(n.h)"""
+
+SUSPECT_READINGS_SQL = f"""WITH {_CLEAN},
+near AS (
+  SELECT a.zone, a.timestamp, any_value(a.load_mw) AS load_mw, any_value(a.source_file) AS source_file, any_value(a.line_no) AS line_no,
+         median(b.load_mw) AS usual_mw, list(b.load_mw) AS loads
+  FROM clean a JOIN clean b ON b.zone = a.zone AND hour(b.timestamp) = hour(a.timestamp)
+   AND abs(date_diff('day', CAST(a.timestamp AS DATE), CAST(b.timestamp AS DATE))) <= 14
+  GROUP BY a.zone, a.timestamp HAVING count(*) >= 7
+),
+spread AS (SELECT * EXCLUDE (loads), list_median(list_transform(loads, lambda x: abs(x - usual_mw))) AS spread_mw FROM near)
+SELECT zone, timestamp, load_mw, usual_mw, spread_mw, source_file, line_no FROM spread WHERE abs(load_mw - usual_mw) > 10 * spread_mw"""
+
+STATION_AGREEMENT_SQL = f"""WITH hours AS (
+  SELECT site_id, date_trunc('hour', obs_time) AS h, m.measure,
+         first(m.v ORDER BY obs_time, loaded_at DESC, m.v DESC) AS v
+  FROM (SELECT *, unnest([{", ".join(f"{{'measure': '{m}', 'v': {m}}}" for m in WEATHER_MEASURES if m != "coco")}]) AS m FROM weather_obs)
+  WHERE m.v IS NOT NULL AND NOT isnan(m.v) GROUP BY ALL
+),
+pairs AS (
+  SELECT a.site_id AS station, b.site_id FROM weather_sites a JOIN weather_sites b ON a.site_id <> b.site_id
+  WHERE 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(b.lat - a.lat) / 2), 2)
+        + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) <= 50.0
+),
+near AS (SELECT p.station, h.h, h.measure, median(h.v) AS v FROM hours h JOIN pairs p USING (site_id) GROUP BY ALL)
+SELECT o.site_id, CAST(year(o.h) AS INTEGER) AS year, o.measure, count(*) AS hours, avg(o.v - n.v) AS mean_diff, avg(abs(o.v - n.v)) AS mean_abs_diff
+FROM hours o JOIN near n ON n.station = o.site_id AND n.h = o.h AND n.measure = o.measure GROUP BY ALL"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.schemas import FORECAST_SCHEMA, WEATHER_MONTH_SCHEMA, WEATHER_SCHEMA
-from gridcast.sources.csv_text import STANDARD_QUOTES
+from gridcast.sources.csv_text import EMPTY_MARK, STANDARD_QUOTES, without_empty_mark
 
 
 def _times_as_text(df: DataFrame, keep=()) -> DataFrame:
@@ -39,10 +39,6 @@ def _csv_writer(df: DataFrame, partition_cols=()):
     return _times_as_text(df, keep=partition_cols).write.options(**CSV_OPTIONS)
 
 
-# Stand-in for a quoted empty field while reading, so '' and null stay apart.
-_EMPTY_MARK = "\u0001"
-
-
 def _read_csv(spark: SparkSession, schema: T.StructType, path: str, partition_cols=(), line_breaks: bool = False, streamed: bool = False) -> DataFrame:
     """Read written CSV back, binding columns by their header names.
 
@@ -64,16 +60,14 @@ def _read_csv(spark: SparkSession, schema: T.StructType, path: str, partition_co
         .options(**CSV_OPTIONS)
         .option("enforceSchema", streamed)
         .option("multiLine", line_breaks)
-        .option("emptyValue", _EMPTY_MARK)
+        .option("emptyValue", EMPTY_MARK)
         .csv(path)
     )
     present = [f for f in schema.fields if f.name in df.columns]
     present += [f for f in df.schema.fields if f.name not in declared]
     return df.select(
         *[
-            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
-            else F.col(f.name)
+            without_empty_mark(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
             for f in present
         ]
     )

@@ -44,6 +44,7 @@ CASES = [
     (fc.finish_forecast, fc.FINISH_FORECAST_SQL),
     (fc.predict_day, fc.PREDICT_DAY_SQL),
     (fc.predict_range, fc.PREDICT_RANGE_SQL),
+    (fc.predict_listed_zones, fc.PREDICT_LISTED_ZONES_SQL),
     (fc.write_forecast, fc.WRITE_FORECAST_SQL),
     (fc.select_forecast_zones, fc.SELECT_FORECAST_ZONES_SQL),
     (fc.predict_requests, fc.PREDICT_REQUESTS_SQL),
@@ -83,6 +84,9 @@ CASES = [
     (hs.system_peaks, hs.SYSTEM_PEAKS_SQL),
     (hs.hourly_zone_weather, hs.HOURLY_ZONE_WEATHER_SQL),
     (hs.load_with_weather, hs.LOAD_WITH_WEATHER_SQL),
+    (hs.complete_load_series, hs.COMPLETE_LOAD_SERIES_SQL),
+    (hs.suspect_readings, hs.SUSPECT_READINGS_SQL),
+    (hs.station_agreement, hs.STATION_AGREEMENT_SQL),
     (s_profile.stream_train_profile, fc.WEEKLY_PROFILE_SQL),
     (s_weather.stream_zone_weather, wx.STREAM_ZONE_WEATHER_SQL),
     (s_periods.stream_period_split, pr.STREAM_PERIOD_SPLIT_SQL),
