@@ -24,7 +24,8 @@ from gridcast.sources.tables import read_table
 MOST_EDITED = 0.2  # of an item's words
 LEAST_WORDS = 8  # in an item that may be changed; shorter ones must stand word for word
 SAMPLED = 2
-WALKS = 12
+WALKS = 16
+EARLY_WORDS = 50  # steps are sampled within so many, as the walks of long changed copies drift apart
 BLOCK_BYTES = 8 << 20  # item text that one pass over the documents looks for
 _FILTER_BITS = 22
 
@@ -74,7 +75,7 @@ class ItemIndex:
             high = max(low + 1, low * 5 // 4)
             at = np.flatnonzero((self.size >= low) & (self.size < high))
             if len(at):
-                steps = np.sort(np.argsort(rng.random((WALKS, 2 * low)), axis=1)[:, :SAMPLED], axis=1)
+                steps = np.sort(np.argsort(rng.random((WALKS, 2 * min(low, EARLY_WORDS))), axis=1)[:, :SAMPLED], axis=1)
                 # An edit breaks two pairs at most, so a window with fewer than this can't match.
                 least = upto[self.first[at] + low - 1] - upto[self.first[at]] - 2 * _limit(self.size[at])
                 one = _LengthClass(at, low, int(least.min()), steps, [])

@@ -31,6 +31,10 @@ UNSPACED = np.zeros(1 << 16, bool)
 for _low, _high in ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE383), (0xE390, 0xE9BF), (0xEFA4, 0xEFAB), (0xF0A0, 0xF0B3)):
     UNSPACED[_low : _high + 1] = True
 
+#: Second bytes of no-break spaces, opening marks of Spanish, section and paragraph signs and angle quotes.
+LATIN_MARK = np.zeros(256, bool)
+LATIN_MARK[[0xA0, 0xA1, 0xA7, 0xAB, 0xB6, 0xBB, 0xBF]] = True
+
 SLICE_BYTES = 1 << 21  # texts handled at once; keeps working arrays near the CPU caches
 HASH_BYTES = 1 << 19
 
@@ -76,12 +80,23 @@ class Texts:
         return np.searchsorted(at, self.end) - np.searchsorted(at, self.start)
 
     def words(self, in_word: np.ndarray = NOT_SPACE, codes: np.ndarray = EXACT, split: bool = False) -> Words:
-        """Runs of bytes that ``in_word`` marks; with ``split``, each character of an unspaced script is a word."""
+        """Runs of bytes that ``in_word`` marks.
+
+        With ``split``, punctuation beyond ASCII ends a word too, and each character of an
+        unspaced script is one.
+        """
         inside = in_word[self.data].view(np.int8)
         cuts = np.zeros(0, np.int64)
+        if split:
+            latin = np.flatnonzero(self.data == 0xC2)
+            latin = latin[LATIN_MARK[self.data[latin + 1]]]
+            inside[latin] = inside[latin + 1] = 0
         if split and len(high := np.flatnonzero(self.data >= 0xE0)):
             two = self.data[high].astype(np.int64) << 8 | self.data[high + 1]
             third = self.data[np.minimum(high + 2, len(self.data) - 1)]
+            # Curly quotes, dashes and wide spaces, but not the marks that join letters.
+            general = high[((two == 0xE280) & (third != 0x8C) & (third != 0x8D)) | ((two == 0xE281) & (third < 0xB0))]
+            inside[(general[:, None] + np.arange(3)).ravel()] = 0
             # Ideographic and full-width punctuation stands between words.
             marks = high[((two == 0xE380) & ((third < 0x85) | (third > 0x87))) | ((two == 0xEFBC) & ((third < 0x90) | ((third > 0x99) & (third < 0xA1)) | (third > 0xBA)))
                          | ((two == 0xEFBD) & ((third == 0x80) | ((third > 0x9A) & (third < 0xA6))))]

@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -169,3 +170,24 @@ def test_leaks_of_odd_tables(make):
     item = docs.where("text is not null").select(F.lit(1).cast("long").alias("item_id"), "text")
     assert sorted(len(r.leaks) for r in find_leaks(docs, item.union(item)).collect()) == [0, 2]
     assert find_leaks(docs.limit(0), item).count() == 0
+
+
+def test_punctuation_beyond_ascii_ends_words(make):
+    items = make.table([(1, "Paris"), (2, "naïve café owner"), (3, "co\u200cop")], "item_id int, text string")
+    docs = make.docs(["they love \u201cParis\u201d now", "a «naïve\u2014café\u00a0owner»…", "¿paris?", "parisian naïvecafé owner", "co\u200cop", "co op"])
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in find_leaks(docs, items).collect()} == {0: [1], 1: [2], 2: [1], 3: [], 4: [3], 5: []}
+
+
+@pytest.mark.parametrize("n", [20, 60, 100, 200])
+def test_recall_of_items_with_a_fifth_of_their_words_edited(make, n):
+    items = [make.words(n) for _ in range(150)]
+
+    def edited(words):
+        words = list(words)
+        for i in sorted(make.random.sample(range(n), n // 5), reverse=True):
+            words[i : i + 1] = make.random.choice([[make.text(1)], [], [words[i], make.text(1)]])
+        return words
+
+    docs = make.docs([" ".join(make.words(80) + edited(w) + make.words(80)) for w in items])
+    found = find_leaks(docs, make.table([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"))
+    assert sum(any(x.item_id == r.doc_id for x in r.leaks) for r in found.collect()) >= 0.9 * len(items)

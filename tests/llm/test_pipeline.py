@@ -16,7 +16,8 @@ def test_stages_take_effect(make, tmp):
     rows = [(i, t, "en", "web", len(t)) for i, t in enumerate(texts)]
     rows += [(100, f"{make.text(20)} {item} {make.text(20)}", "en", None, 1), (101, copied, "en", "web", 1), (102, copied + " end", None, "web", 1),
              (103, None, None, None, None), (104, "123 456", "en", "web", 7), (103, None, None, None, None)]
-    write(make, tmp, rows, [(1, item)])
+    phrase = " ".join(texts[3].split()[:3])  # an item too short to tell a copy
+    write(make, tmp, rows, [(1, item), (2, phrase)])
     result = corpus_pipeline.run(make.spark, tmp)
     assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"]
     assert {r.doc_id for r in result.collect()} == {*range(60), 101}
