@@ -19,6 +19,7 @@ from gridcast.llm.stored import stored
 from gridcast.sources.tables import read_table
 
 LEAST_SHARE = 0.5  # of a document's words in its main language
+LEAST_LEAK_WORDS = 5  # in a benchmark item whose holders are dropped
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -43,8 +44,13 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain an item of ``benchmark``."""
-    return find_leaks(_packed(docs), read_table(spark, tables_dir, "benchmark")).where(F.size("leaks") == 0).select("row.*")
+    """Drop documents that contain an item of ``benchmark`` with at least ``LEAST_LEAK_WORDS`` words.
+
+    A shorter one may be a common phrase, which says nothing about where a text comes from.
+    Null texts contain none, and repeated rows go or stay together.
+    """
+    leaks = F.filter("leaks", lambda leak: leak["n_words"] >= LEAST_LEAK_WORDS)
+    return find_leaks(_packed(docs), read_table(spark, tables_dir, "benchmark")).where(F.size(leaks) == 0).select("row.*")
 
 
 def balance_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
