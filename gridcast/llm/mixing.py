@@ -9,6 +9,7 @@ Projected gradient steps need one small sum over the documents each.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import add
@@ -21,8 +22,8 @@ from gridcast.sources.tables import read_table
 
 
 def _plain(text: str = "text") -> Column:
-    """Words in lower case with one space before, between and after them."""
-    words = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+", " "))
+    """Words in lower case, each with a space before and one after it of its own."""
+    words = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+", "  "))
     return F.concat_ws("", F.lit(" "), words, F.when(words != "", " "))
 
 
@@ -42,7 +43,7 @@ class DomainModel:
     def with_chances(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``_tokens`` and a chance column ``_p0``, ``_p1``, ... for each domain."""
         counted = docs.withColumn("_plain", _plain()).withColumns(
-            {"_tokens": _occurrences("_plain", " ") - 1} | {f"_t{i}": _occurrences("_plain", f" {w} ") for i, w in enumerate(self.terms)})
+            {"_tokens": F.floor(_occurrences("_plain", " ") / 2)} | {f"_t{i}": _occurrences("_plain", f" {w} ") for i, w in enumerate(self.terms)})
         found = reduce(add, [F.col(f"_t{i}") for i in range(len(self.terms))], F.lit(0.0))
         scores = {}
         for d, (prior, rates) in enumerate(zip(self.prior, self.rates, strict=True)):
@@ -104,8 +105,12 @@ def fit_mixture(chances: DataFrame, model: DomainModel, shares: dict[str, float]
 
     ``shares`` gives each domain's target share of all tokens; without it, targets follow the
     present shares raised to ``smoothing``, which lifts small domains. The total stays as it
-    is, or with ``least`` over 0 grows until no domain's target is below that rate.
+    is, or with ``least`` over 0 grows until no domain's target is below that rate. A share for
+    a domain that the model doesn't know is an error. Targets that ``most_steps`` steps don't
+    reach are named in a warning; ``reached`` and ``targets`` of the result hold the tokens.
     """
+    if unknown := sorted(set(shares or {}) - set(model.domains)):
+        raise ValueError(f"no labelled text has the domain {', '.join(map(repr, unknown))}")
     mixture, k = Mixture(model, least), len(model.domains)
     expect = lambda: [x or 0.0 for x in chances.agg(*[F.sum(F.col("_tokens") * F.col(f"_p{d}") * mixture.rate()) for d in range(k)]).first()]
     now = chances.agg(*[F.sum(F.col("_tokens") * F.col(f"_p{d}")) for d in range(k)]).first() if k else []
@@ -121,6 +126,11 @@ def fit_mixture(chances: DataFrame, model: DomainModel, shares: dict[str, float]
         if max(map(abs, miss)) <= tolerance * size:
             break
         mixture.steps.append([x / max(n, 1e-9) for x, n in zip(miss, now, strict=True)])
+    else:
+        mixture.reached = expect()
+        missed = [f"{c!r} at {m / t:.1%}" for c, m, t in zip(model.domains, mixture.reached, mixture.targets, strict=True) if abs(t - m) > tolerance * size and t]
+        if missed:
+            warnings.warn(f"targets not reached: {', '.join(missed)}", stacklevel=2)
     return mixture
 
 
@@ -158,6 +168,8 @@ def _tokens_only() -> Column:
 def mix(docs: DataFrame, labelled: DataFrame, shares: dict[str, float] | None = None, least: float = 0.0, seed: int = 3) -> DataFrame:
     """Rows of ``docs`` as often as their rates say; with ``least`` 1 none is lost.
 
+    A null or empty text has no tokens and keeps the rate of its domains' chances. Repeated rows
+    are repeated alike, and all columns pass through, whatever their names.
     Chances are stored beside their rows, so that texts are read once and nothing is joined.
     """
     model = learn_domains(labelled)

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.llm.mixing import mix, mixing_rates
+from gridcast.llm.mixing import fit_mixture, learn_domains, mix, mixing_rates
 from gridcast.llm.shards import shuffle_into_shards, write_shards
 from gridcast.llm.stored import stored
 
@@ -49,6 +49,23 @@ def test_mixing_odd_rows(make):
     assert mix(docs.limit(0), docs.limit(0)).count() == 0
 
 
+def test_repeated_words_count_each_time(make):
+    docs = corpus(make, {"law": 60, "sea": 60})
+    rows = mixing_rates(make.docs(["court court court wave", "wave, wave", "", None, "COURT"]), docs).collect()
+    assert {r.doc_id: r.n_tokens for r in rows} == {0: 4, 1: 2, 2: 0, 3: 0, 4: 1}
+    assert {r.doc_id: r.domain for r in rows if r.n_tokens} == {0: "law", 1: "sea", 4: "law"}
+
+
+def test_targets_out_of_reach_are_reported(make):
+    docs = corpus(make, {"law": 60, "sea": 60})
+    with pytest.raises(ValueError, match="'air'"):
+        mixing_rates(docs, docs, {"law": 0.5, "air": 0.5})
+    model = learn_domains(docs)
+    only_law = model.with_chances(docs.where("domain = 'law'")).drop("text")
+    with pytest.warns(UserWarning, match="targets not reached: .*'sea'"):
+        fit_mixture(only_law, model, {"law": 0.1, "sea": 0.9}, most_steps=3)
+
+
 def test_shards_hold_every_row_once(make):
     rows = [(i % 150 or None, make.text(i % 7) if i % 5 else None, "x", i) for i in range(1003)]
     docs = stored(make.table(rows, "doc_id long, text string, shard string, n int").repartition(3), "rows")
