@@ -12,6 +12,7 @@ from gridcast.operators import forecast as FC
 from gridcast.operators import history as H
 from gridcast.operators import hourly as HR
 from gridcast.operators import load as L
+from gridcast.operators import replay as R
 from gridcast.operators.weather_model import fit_weather_model, predict_load, write_weather_model
 from gridcast.plans import sqltext as sql
 from gridcast.plans.load import raw_load
@@ -71,6 +72,12 @@ def station_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return HR.station_agreement(hours, read_table(spark, tables_dir, "weather_sites"), MAX_KM)
 
 
+def replay_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored request forecast with the history of its own day, beside the load metered since."""
+    clean = stored(L.clean_load_series(raw_load(spark, tables_dir)).select("zone", "timestamp", "load_mw"), "clean_load")
+    return R.replay_requests(read_table(spark, tables_dir, "forecast_requests"), clean)
+
+
 def _stored_load_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored(load_with_weather(spark, tables_dir), "load_with_weather")
 
@@ -197,3 +204,34 @@ pairs AS (
 near AS (SELECT p.station, h.h, h.measure, median(h.v) AS v FROM hours h JOIN pairs p USING (site_id) GROUP BY ALL)
 SELECT o.site_id, CAST(year(o.h) AS INTEGER) AS year, o.measure, count(*) AS hours, avg(o.v - n.v) AS mean_diff, avg(abs(o.v - n.v)) AS mean_abs_diff
 FROM hours o JOIN near n ON n.station = o.site_id AND n.h = o.h AND n.measure = o.measure GROUP BY ALL"""
+
+# One whole profile for each day on which a request was cut off.
+REPLAY_REQUESTS_SQL = f"""WITH {_CLEAN},
+dated AS (
+  SELECT request_id, zones, date, least(CAST(requested_at AS DATE), date) AS cutoff
+  FROM (SELECT *, {sql.iso_date('target_date')} AS date FROM forecast_requests) WHERE date IS NOT NULL
+),
+cutoffs AS (SELECT DISTINCT cutoff FROM dated),
+profile AS (
+  SELECT cutoff, zone, isodow(timestamp) AS dow, hour(timestamp) AS hour, avg(load_mw) AS m
+  FROM cutoffs JOIN clean ON timestamp < cutoff GROUP BY ALL
+),
+zh AS (SELECT cutoff, zone, hour, avg(m) AS m FROM profile GROUP BY ALL),
+hh AS (SELECT cutoff, hour, avg(m) AS m FROM profile GROUP BY ALL),
+lists AS (
+  SELECT *, list_filter(list_transform(string_split(zones, ','), lambda z: {sql.strip('z')}), lambda z: z <> '') AS lst
+  FROM dated WHERE zones <> ''
+),
+listed AS (
+  SELECT request_id, date, cutoff, unnest(range(len(lst))) AS zone_pos, unnest(lst) AS zone FROM lists
+  UNION ALL
+  SELECT request_id, date, d.cutoff, row_number() OVER (PARTITION BY request_id ORDER BY zone) - 1, zone
+  FROM dated d JOIN (SELECT DISTINCT cutoff, zone FROM profile) USING (cutoff) WHERE coalesce(zones, '') = ''
+),
+grid AS (SELECT l.*, CAST(date AS TIMESTAMP) + to_hours(h.range) AS timestamp, h.range AS hour FROM listed l, range(24) h)
+SELECT g.request_id, CAST(g.zone_pos AS INTEGER) AS zone_pos, g.zone, g.timestamp, coalesce(p.m, zh.m, hh.m) AS forecast_mw, c.load_mw
+FROM grid g
+LEFT JOIN profile p ON p.cutoff = g.cutoff AND p.zone = g.zone AND p.hour = g.hour AND p.dow = isodow(g.date)
+LEFT JOIN zh ON zh.cutoff = g.cutoff AND zh.zone = g.zone AND zh.hour = g.hour
+LEFT JOIN hh ON hh.cutoff = g.cutoff AND hh.hour = g.hour
+LEFT JOIN clean c ON c.zone = g.zone AND c.timestamp = g.timestamp"""

@@ -86,6 +86,7 @@ CASES = [
     (hs.load_with_weather, hs.LOAD_WITH_WEATHER_SQL),
     (hs.complete_load_series, hs.COMPLETE_LOAD_SERIES_SQL),
     (hs.suspect_readings, hs.SUSPECT_READINGS_SQL),
+    (hs.replay_requests, hs.REPLAY_REQUESTS_SQL),
     (hs.station_agreement, hs.STATION_AGREEMENT_SQL),
     (s_profile.stream_train_profile, fc.WEEKLY_PROFILE_SQL),
     (s_weather.stream_zone_weather, wx.STREAM_ZONE_WEATHER_SQL),
