@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from gridcast.llm.components import connected_components
 from gridcast.llm.decontaminate import find_leaks
 from gridcast.llm.near_copies import drop_near_copies, fingerprint_links, near_copy_groups
-from gridcast.llm.passages import chain_seeds, shared_passages
+from gridcast.llm.passages import GAP_COST, MOST_GAP, chain_matches, chain_runs, shared_passages
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -97,7 +98,7 @@ def test_passages_with_spread_changes_are_shared(make):
     found = {(r.doc_id, r.other_id) for r in shared_passages(make.docs(texts)).collect()}
     assert found <= set(pairs)
     recall = {kind: sum(pairs[p] == kind for p in found) / 40 for kind in kinds}
-    assert min(recall.values()) >= 0.85, recall
+    assert min(recall.values()) >= 0.9, recall
 
 
 def test_holders_of_a_part_do_not_hide_a_passage(make):
@@ -116,11 +117,25 @@ def test_texts_that_repeat_themselves_share_passages(make):
 
 
 def test_chains_rise_in_both_texts():
-    import numpy as np
-
     # Two matches out of order between two that follow each other.
-    before = chain_seeds(np.array([10, 90, 20, 30]), np.array([10, 15, 20, 30]))
-    assert before.tolist() == [-1, -1, 0, 2]
+    order, first = chain_matches(np.zeros(4, np.int64), np.array([10, 90, 20, 30]), np.array([10, 15, 20, 30]))
+    assert sorted(c.tolist() for c in np.split(order, first[1:])) == [[0, 2, 3], [1]]
+
+
+def test_best_chain_equals_brute_force(make):
+    for _ in range(200):
+        runs = sorted((make.random.randrange(150), make.random.randrange(150), make.random.randrange(20), make.random.randint(7, 30)) for _ in range(12))
+        b, a, size, words = (np.array(c) for c in zip(*runs))
+        before = chain_runs(a, b, a + size, b + size, words)
+        best = []
+        for i in range(len(runs)):
+            gaps = [(a[i] - a[j] - size[j], b[i] - b[j] - size[j], best[j]) for j in range(i)]
+            best.append(words[i] + max([w - GAP_COST * abs(x - y) for x, y, w in gaps if 0 < x <= MOST_GAP and 0 < y <= MOST_GAP], default=0))
+        top = i = int(np.argmax(best))
+        worth = words[i]
+        while (j := before[i]) >= 0:
+            worth, i = worth + words[j] - GAP_COST * abs((a[i] - a[j]) - (b[i] - b[j])), j
+        assert worth == pytest.approx(best[top])
 
 
 def edits(a: list[str], b: list[str]) -> int:
