@@ -151,9 +151,16 @@ class Words:
         out = np.zeros(size, np.uint64)
         whole = np.zeros(size, bool)
         if size >= n:
-            h = self.hash[: size - n + 1].copy()
-            for k in range(1, n):
-                h = h * np.uint64(_BASE) + self.hash[k : size - n + 1 + k]
+            # Runs of twice the length come from two that follow each other.
+            h, part, done, length = None, self.hash, 0, 1
+            while True:
+                if n & length:
+                    h = part if h is None else h[: size - done - length + 1] * np.uint64(pow(_BASE, length, 1 << 64)) + part[done : size - length + 1]
+                    done += length
+                if done == n:
+                    break
+                part = part[: size - 2 * length + 1] * np.uint64(pow(_BASE, length, 1 << 64)) + part[length:]
+                length *= 2
             out[: size - n + 1] = mix(h)
             text = self.text
             whole[: size - n + 1] = text[: size - n + 1] == text[n - 1 :]
