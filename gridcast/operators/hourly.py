@@ -2,10 +2,18 @@
 
 Reports are first reduced to one value per station, hour and measure. A zone's hour then takes
 each measure from the nearest station that has it, so a gap of one station is filled by the next.
+
+All reports of an hour meet in one task. There they are paired with the zones or stations in
+reach, so the pairs, which grow faster than the reports, are never moved or stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +22,9 @@ from gridcast.operators.common import broadcast_if_small
 from gridcast.operators.weather import nearby_sites
 from gridcast.schemas import WEATHER_MEASURES
 
-#: Zone and station pairs up to which they are sent to every task.
+#: Station pairs up to which they are sent to every task.
 PAIR_ROWS = 1_000_000
+PAIRS_AT_ONCE = 2_000_000  # that a task holds, or those of one hour
 
 
 def _usable(measure: str) -> Column:
@@ -27,8 +36,8 @@ def station_hours(obs: DataFrame, measures=WEATHER_MEASURES) -> DataFrame:
     """``site_id``, ``hour`` and the value of each measure in that hour, null where there is none.
 
     Of several values, the earliest observation's counts, then the one loaded last, then the
-    largest; null and NaN are no values. Repeated reports change nothing. Reports are reduced
-    before they move, so a station that reports every minute sends one row per hour and task.
+    largest; null and NaN are no values. Repeated reports change nothing. Rows are dealt by hour,
+    as reported: that takes less room than what a reduction keeps for each measure.
     """
     loaded_last = ntz_literal("1970-01-01 00:00:00") - F.col("loaded_at")  # smallest for the latest time
     values = []
@@ -36,7 +45,78 @@ def station_hours(obs: DataFrame, measures=WEATHER_MEASURES) -> DataFrame:
         v = _usable(m)
         first = F.min(F.when(v.isNotNull(), F.struct(F.col("obs_time"), loaded_last.alias("loaded"), (-v).alias("v"))))
         values.append((-first["v"]).alias(m))
-    return obs.groupBy("site_id", hour_start("obs_time").alias("hour")).agg(*values)
+    dealt = obs.select("site_id", "obs_time", "loaded_at", *measures, hour_start("obs_time").alias("hour")).repartition("hour")
+    return dealt.groupBy("hour", "site_id").agg(*values).select("site_id", "hour", *measures)
+
+
+class Reach:
+    """The places (zones or stations) that each station's reports count for, by ``rank`` of the station.
+
+    ``pairs`` has ``place``, ``site_id`` and ``rank``. It is sent to every task, 8 bytes a pair.
+    """
+
+    def __init__(self, pairs: DataFrame) -> None:
+        rows = pairs.select("place", "site_id", "rank").toArrow()
+        place, site = (rows.column(c).combine_chunks().dictionary_encode("encode") for c in ("place", "site_id"))
+        order = np.argsort(site.indices.to_numpy(), kind="stable")
+        self.places, self.sites = place.dictionary, site.dictionary
+        self.place = place.indices.to_numpy()[order].astype(np.int32)
+        self.rank = rows.column("rank").to_numpy()[order].astype(np.int32)
+        self.count = np.append(np.bincount(site.indices.to_numpy(), minlength=len(self.sites)), 0)  # the last one is for all other stations
+        self.first = np.cumsum(self.count) - self.count
+
+    def pairs(self, rows: pa.Table, wanted: str | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For runs of whole hours: the report and the rank of each pair, its place, and its place and hour as one number.
+
+        With ``wanted``, only places that this column has in the same hour count.
+        """
+        site = pc.fill_null(pc.index_in(rows.column("site_id"), value_set=self.sites, skip_nulls=True), len(self.sites)).to_numpy()
+        hour = np.cumsum(_new_hours(rows)) - 1
+        ends = np.flatnonzero(np.append(np.diff(hour) != 0, True)) + 1
+        done = (np.cumsum(self.count[site])[ends - 1] + hour[ends - 1] * len(self.places)) // PAIRS_AT_ONCE
+        cuts = ends[np.flatnonzero(np.diff(done, append=-1))]
+        asked = None if wanted is None else pc.fill_null(pc.index_in(rows.column(wanted), value_set=self.places, skip_nulls=True), -1).to_numpy()
+        for low, high in zip([0, *cuts[:-1]], cuts):
+            size = self.count[site[low:high]]
+            report = np.repeat(np.arange(low, high), size)
+            pair = np.arange(len(report)) + np.repeat(self.first[site[low:high]] - (np.cumsum(size) - size), size)
+            place = self.place[pair]
+            cell = (hour[report] - hour[low]) * len(self.places) + place
+            if asked is not None:
+                marked = np.zeros((hour[high - 1] - hour[low] + 1) * len(self.places), bool)
+                known = np.flatnonzero(asked[low:high] >= 0) + low
+                marked[(hour[known] - hour[low]) * len(self.places) + asked[known]] = True
+                keep = np.flatnonzero(marked[cell])
+                report, pair, place, cell = report[keep], pair[keep], place[keep], cell[keep]
+            yield report, self.rank[pair], place, cell
+
+
+def _new_hours(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Whether each row's hour differs from that of the row before."""
+    hour = pc.fill_null(rows.column("hour").cast(pa.int64()), -(1 << 62)).to_numpy()
+    return np.append(True, hour[1:] != hour[:-1])
+
+
+def _whole_hours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches sorted by ``hour``, cut anew so that no hour is parted."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        last = int(np.flatnonzero(_new_hours(batch))[-1])
+        if held and last == 0 and held[-1].column("hour")[-1] == batch.column("hour")[0]:
+            held.append(batch)
+            continue
+        if held or last:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+        held = [batch.slice(last)]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _values(rows: pa.Table, measure: str) -> np.ndarray:
+    """A measure's values, NaN where there is none."""
+    return pc.fill_null(rows.column(measure), float("nan")).to_numpy()
 
 
 def stations_by_distance(zones: DataFrame, sites: DataFrame, max_km: float) -> DataFrame:
@@ -49,18 +129,38 @@ def stations_by_distance(zones: DataFrame, sites: DataFrame, max_km: float) -> D
     return pairs.select("zone", "site_id", F.row_number().over(nearest).alias("rank"))
 
 
-def hourly_zone_weather(obs: DataFrame, zones: DataFrame, sites: DataFrame, max_km: float = 50.0) -> DataFrame:
+def hourly_zone_weather(obs: DataFrame, zones: DataFrame, sites: DataFrame, max_km: float = 50.0, wanted: DataFrame | None = None) -> DataFrame:
     """One row per zone and hour that has any value: ``timestamp``, ``zone`` and the measures.
 
     Each measure comes from the nearest station within ``max_km`` that has it in that hour, so
     one row may draw on several stations. ``zones`` has usable coordinates (``zone``, ``lat``,
-    ``lon``). The ranked stations are broadcast after a size check.
+    ``lon``). With ``wanted`` (``zone``, ``hour``), other zones and hours are left out.
     """
-    ranked = broadcast_if_small(stations_by_distance(zones, sites, max_km), PAIR_ROWS)
-    joined = station_hours(obs).join(ranked, "site_id")
-    nearest = [F.min_by(m, F.when(F.col(m).isNotNull(), F.col("rank"))).alias(m) for m in WEATHER_MEASURES]
-    weather = joined.groupBy(F.col("hour").alias("timestamp"), "zone").agg(*nearest)
-    return weather.where(F.coalesce(*WEATHER_MEASURES).isNotNull())
+    reach = Reach(stations_by_distance(zones, sites, max_km).withColumnRenamed("zone", "place"))
+    hours, asked = station_hours(obs), None if wanted is None else "zone"
+    if wanted is not None:
+        hours = hours.unionByName(wanted.select("zone", "hour").distinct(), allowMissingColumns=True).repartition("hour")
+    schema = f"timestamp timestamp_ntz, zone {zones.schema['zone'].dataType.simpleString()}, {', '.join(f'{m} double' for m in WEATHER_MEASURES)}"
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_hours(batches):
+            values = [_values(rows, m) for m in WEATHER_MEASURES]
+            for report, rank, place, cell in reach.pairs(rows, asked):
+                order = np.argsort(cell << 32 | rank)
+                report, place, cell = report[order], place[order], cell[order]
+                new = np.append(True, cell[1:] != cell[:-1])[: len(cell)]
+                of, found = np.cumsum(new) - 1, np.full((len(values), int(new.sum())), np.nan)
+                for out, value in zip(found, values):
+                    value = value[report]
+                    has = np.flatnonzero(~np.isnan(value))[::-1]  # the nearest is written last and stays
+                    out[of[has]] = value[has]
+                some = np.flatnonzero(~np.isnan(found).all(axis=0))
+                first = np.flatnonzero(new)[some]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("hour").take(pa.array(report[first])).combine_chunks(), reach.places.take(pa.array(place[first])), *(pa.array(v[some], from_pandas=True) for v in found)],
+                    names=["timestamp", "zone", *WEATHER_MEASURES])
+
+    return hours.sortWithinPartitions("hour").mapInArrow(nearest, schema)
 
 
 def with_weather(load: DataFrame, weather: DataFrame) -> DataFrame:
