@@ -18,12 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions import hour_start, ntz_literal
-from gridcast.operators.common import broadcast_if_small
 from gridcast.operators.weather import nearby_sites
 from gridcast.schemas import WEATHER_MEASURES
 
-#: Station pairs up to which they are sent to every task.
-PAIR_ROWS = 1_000_000
 PAIRS_AT_ONCE = 2_000_000  # that a task holds, or those of one hour
 
 
@@ -200,16 +197,43 @@ def temperature_response(load: DataFrame, mild: float = 18.0) -> DataFrame:
 def station_agreement(hours: DataFrame, sites: DataFrame, max_km: float = 50.0) -> DataFrame:
     """How far each station's hourly values lie from the median of its neighbours', by year and measure.
 
-    ``hours`` is a stored table as ``station_hours`` gives it. Neighbours are the other stations
+    ``hours`` is a table as ``station_hours`` gives it. Neighbours are the other stations
     within ``max_km``. Result: ``site_id``, ``year``, ``measure``, the compared ``hours``,
-    ``mean_diff`` and ``mean_abs_diff``. The pairs are broadcast after a size check, so a
-    station's hours move once for each of its neighbours, already reduced to one row an hour.
+    ``mean_diff`` and ``mean_abs_diff``.
     """
     measures = [c for c in hours.columns if c not in ("site_id", "hour")]
     stations = sites.select(F.col("site_id").alias("station"), "lat", "lon")
-    pairs = nearby_sites(stations, sites, max_km, key="station").where("station <> site_id").select("station", "site_id")
-    near = hours.join(broadcast_if_small(pairs, PAIR_ROWS), "site_id").groupBy(F.col("station").alias("site_id"), "hour").agg(*[F.median(m).alias(f"near_{m}") for m in measures])
-    off = F.array(*[F.struct(F.lit(m).alias("measure"), (F.col(m) - F.col(f"near_{m}")).alias("diff")) for m in measures])
-    diffs = hours.join(near, ["site_id", "hour"]).select("site_id", F.year("hour").alias("year"), F.inline(off)).where("diff IS NOT NULL")
-    return diffs.groupBy("site_id", "year", "measure").agg(
+    pairs = nearby_sites(stations, sites, max_km, key="station").where("station <> site_id")
+    reach = Reach(pairs.select(F.col("station").alias("place"), "site_id", F.lit(0).alias("rank")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_hours(batches):
+            own = pc.fill_null(pc.index_in(rows.column("site_id"), value_set=reach.places, skip_nulls=True), -1).to_numpy()
+            hour = np.cumsum(_new_hours(rows)) - 1
+            values = [_values(rows, m) for m in measures]
+            for report, _, place, cell in reach.pairs(rows, "site_id"):
+                if not len(report):
+                    continue
+                # The report of each place itself, by its hour and place.
+                key = hour * len(reach.places) + own
+                mine = np.flatnonzero(own >= 0)
+                mine = mine[np.argsort(key[mine])]
+                at = hour[report] * len(reach.places) + place
+                for measure, value in zip(measures, values):
+                    near = value[report]
+                    has = np.flatnonzero(~np.isnan(near))
+                    has = has[np.lexsort((near[has], at[has]))]
+                    first = np.flatnonzero(np.append(True, np.diff(at[has]) != 0)[: len(has)])
+                    n = np.diff(first, append=len(has))
+                    median = (near[has[first + (n - 1) // 2]] + near[has[first + n // 2]]) / 2
+                    row = mine[np.searchsorted(key[mine], at[has[first]])]
+                    both = np.flatnonzero(~np.isnan(value[row]))
+                    row = row[both]
+                    yield pa.RecordBatch.from_arrays(
+                        [rows.column(c).take(pa.array(row)).combine_chunks() for c in ("site_id", "hour")] + [pa.array([measure] * len(row), pa.string()), pa.array(value[row] - median[both])],
+                        names=["site_id", "hour", "measure", "diff"])
+
+    kind = hours.schema["site_id"].dataType.simpleString()
+    diffs = hours.sortWithinPartitions("hour").mapInArrow(compare, f"site_id {kind}, hour timestamp_ntz, measure string, diff double")
+    return diffs.groupBy("site_id", F.year("hour").alias("year"), "measure").agg(
         F.count(F.lit(1)).alias("hours"), F.avg("diff").alias("mean_diff"), F.avg(F.abs("diff")).alias("mean_abs_diff"))

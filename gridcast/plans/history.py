@@ -68,7 +68,7 @@ def temperature_response(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station beside its neighbours within 50 km, by year and measure, to expose faulty ones."""
     measures = [m for m in WEATHER_MEASURES if m != "coco"]  # a condition code has no median
-    hours = stored(HR.station_hours(read_table(spark, tables_dir, "weather_obs"), measures), "station_hours")
+    hours = HR.station_hours(read_table(spark, tables_dir, "weather_obs"), measures)
     return HR.station_agreement(hours, read_table(spark, tables_dir, "weather_sites"), MAX_KM)
 
 
