@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.functions import ntz_literal
+from gridcast.functions import hour_start, ntz_literal
 from gridcast.operators import forecast as FC
 from gridcast.operators import history as H
 from gridcast.operators import hourly as HR
@@ -36,16 +36,18 @@ def system_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.system_peaks(stored(clean, "clean_load"))
 
 
-def hourly_zone_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One weather row per zone and hour from all stations within 50 km."""
+def hourly_zone_weather(spark: SparkSession, tables_dir: str, wanted: DataFrame | None = None) -> DataFrame:
+    """One weather row per zone and hour from all stations within 50 km, or only for those ``wanted``."""
     zones = parse_zone_coords(zone_entries(read_table(spark, tables_dir, "load_areas")))
-    return HR.hourly_zone_weather(read_table(spark, tables_dir, "weather_obs"), zones, read_table(spark, tables_dir, "weather_sites"), MAX_KM)
+    return HR.hourly_zone_weather(read_table(spark, tables_dir, "weather_obs"), zones, read_table(spark, tables_dir, "weather_sites"), MAX_KM, wanted)
 
 
 def load_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean reading beside its zone's weather in that hour."""
     clean = L.clean_load_series(raw_load(spark, tables_dir)).select("zone", "timestamp", "load_mw")
-    return HR.with_weather(clean, hourly_zone_weather(spark, tables_dir))
+    # Deduplication keeps every zone and time, so the complete lines name the same hours without it.
+    hours = L.complete_load(raw_load(spark, tables_dir)).select("zone", hour_start("timestamp").alias("hour"))
+    return HR.with_weather(clean, hourly_zone_weather(spark, tables_dir, hours))
 
 
 def complete_load_series(spark: SparkSession, tables_dir: str) -> DataFrame:
