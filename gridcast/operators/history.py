@@ -64,10 +64,10 @@ def complete_series(load: DataFrame, profile: DataFrame) -> DataFrame:
     return apply_fallbacks(known, zone_hour_means(profile), hour_means(profile)).select("zone", "timestamp", F.col("pred").alias("load_mw"), "filled")
 
 
-def _median(values: Column) -> Column:
-    """The middle of a non-empty array, or the mean of its middle two."""
-    ordered, n = F.array_sort(values), F.size(values)
-    at = lambda i: F.get(ordered, F.floor(i).cast("int"))
+def _middle(ordered: str) -> Column:
+    """The middle of a sorted array column, or the mean of its middle two; null if it is empty."""
+    n = F.size(ordered)
+    at = lambda i: F.get(F.col(ordered), F.floor(i).cast("int"))
     return (at((n - 1) / 2) + at(n / 2)) / 2
 
 
@@ -77,14 +77,19 @@ def suspect_readings(load: DataFrame, days: int = 14, least: int = 7, most_sprea
     ``usual_mw`` is the median of the readings up to ``days`` days away, the reading itself
     included, and ``spread_mw`` their median distance from it. A reading that has at least
     ``least`` of them is suspect if it lies more than ``most_spreads`` spreads away. Other
-    columns pass through. Each window holds a month of one hour at most.
+    columns pass through. Readings of one day and hour have the same surroundings, which are
+    judged once for all of them, however many there are.
     """
     day = F.date_diff(F.col("timestamp").cast("date"), F.lit("1970-01-01").cast("date"))
-    around = Window.partitionBy("zone", F.hour("timestamp")).orderBy(day).rangeBetween(-days, days)
-    rows = load.withColumn("_near", F.collect_list("load_mw").over(around)).where(F.size("_near") >= least)
-    rows = rows.withColumn("usual_mw", _median(F.col("_near")))
-    rows = rows.withColumn("spread_mw", _median(F.transform("_near", lambda x: F.abs(x - F.col("usual_mw")))))
-    return rows.where(F.abs(F.col("load_mw") - F.col("usual_mw")) > most_spreads * F.col("spread_mw")).drop("_near")
+    keyed = load.select("zone", F.hour("timestamp").alias("_hour"), day.alias("_day"), F.struct(*load.columns).alias("_reading"))
+    daily = keyed.repartition("zone", "_hour").groupBy("zone", "_hour", "_day").agg(F.collect_list("_reading").alias("_readings"))
+    around = Window.partitionBy("zone", "_hour").orderBy("_day").rangeBetween(-days, days)
+    near = F.flatten(F.collect_list(F.array_compact("_readings.load_mw")).over(around))
+    judged = daily.select("_readings", F.sort_array(near).alias("_near")).withColumn("usual_mw", _middle("_near"))
+    judged = judged.withColumn("_off", F.sort_array(F.transform("_near", lambda x: F.abs(x - F.col("usual_mw"))))).withColumn("spread_mw", _middle("_off"))
+    # Tested as the readings are listed again: as a later filter, the medians would be worked out for every value.
+    far = lambda r: (F.size("_near") >= least) & (F.abs(r["load_mw"] - F.col("usual_mw")) > most_spreads * F.col("spread_mw"))
+    return judged.select(F.inline(F.filter("_readings", far)), "usual_mw", "spread_mw")
 
 
 def system_peaks(load: DataFrame, per_year: int = 5) -> DataFrame:
