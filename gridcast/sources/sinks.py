@@ -95,10 +95,11 @@ def add_report(report: DataFrame, path: str) -> None:
 def write_forecast(forecast: DataFrame, path: str) -> None:
     """Store forecasts as CSV with a header, one partition per full date.
 
-    Rewriting a date replaces only that date's partition.
+    Rewriting a date replaces only that date's partition. A date is written by one task, or
+    by several if it is large, so no task sorts the rows of many dates.
     """
     (
-        _csv_writer(forecast.select("date", "zone", "timestamp", "pred_load_mw"), ("date",))
+        _csv_writer(_gathered(forecast.select("date", "zone", "timestamp", "pred_load_mw"), "date"), ("date",))
         .partitionBy("date")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -199,3 +199,10 @@ def test_few_files_per_month_and_period_but_several_tasks_for_a_large_one(spark,
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert files_of(f"{tmp}/months", "year=2025/month=10") == 1 < files_of(f"{tmp}/months", "year=2025/month=11")
     assert sinks.read_months(spark, f"{tmp}/months").count() == 40_000
+
+
+def test_each_forecast_day_is_written_together(spark, tmp):
+    days = spark.range(0, 4000, 1, 8).selectExpr("date_add(date'2025-11-01', cast(id % 3 as int)) as date", "'A' as zone", "timestamp_ntz'2025-11-01 00:00:00' as timestamp", "id as pred_load_mw")
+    sinks.write_forecast(days, f"{tmp}/forecast")
+    assert [len(list(d.glob("*.csv"))) for d in pathlib.Path(f"{tmp}/forecast").glob("date=*")] == [1, 1, 1]
+    assert sinks.read_forecast(spark, f"{tmp}/forecast").count() == 4000
