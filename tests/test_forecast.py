@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,3 +121,15 @@ def test_backtest_scores_holdout_by_level(spark, tmp):
     assert got == [("A", "cell", 24, 10.0, -10.0), ("A", "zone_hour", 1, 55.0, 55.0)]
     with pytest.raises(ValueError, match="holdout"):
         backtest(clean, f"{tmp}/model2", holdout_days=0)
+
+
+def test_requests_for_all_zones_share_one_week_of_forecasts(spark, model):
+    profile = read_profile(spark, model)
+    requests = spark.createDataFrame([(1, "2025-11-17", None), (2, "2025-11-12", ""), (3, "2025-11-17", "AECO"), (4, "bad", None)], "request_id long, target_date string, zones string")
+    answers = answer_requests(requests, profile)
+    plan = answers._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Join \[day_of_week#\d+\], \[day_of_week#\d+\]", plan)  # not each hour of each request with the profile
+    found = [(r.request_id, r.zone_pos, r.zone, r.timestamp, r.pred_load_mw) for r in answers.collect()]
+    assert len(found) == len(set(found)) == 72 + 72 + 24
+    for request, day in ((1, "2025-11-17"), (2, "2025-11-12")):
+        assert {f[2:] for f in found if f[0] == request} == {(r.zone, r.timestamp, r.pred_load_mw) for r in predict(spark, model, day).collect()}
