@@ -14,6 +14,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.sources.tables import stored
+
 MILD_C = 18.0
 COLDEST_C, WARMEST_C = -60.0, 60.0  # readings beyond are taken as these
 
@@ -45,18 +47,18 @@ def fit_weather_model(readings: DataFrame, rounds: int = 3) -> DataFrame:
     fits the shape to loads divided by scales, then sets each scale so that the zone's total
     fits; this takes out that a zone may have been metered in one season only. Zones whose load
     isn't positive on average keep their mean and teach nothing. Spark sums the normal
-    equations; the driver gets one value per pair of features.
+    equations; the driver gets one value per pair of features. Scales, one per zone, go to the
+    readings, whose many features are thus never moved.
     """
-    rows = readings.select("zone", "load_mw", _features().alias("x"))
-    scales = readings.groupBy("zone").agg(F.avg("load_mw").alias("scale"))
+    scales = stored(readings.groupBy("zone").agg(F.avg("load_mw").alias("scale")), "scales")
     solver = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-4, labelCol="ratio", featuresCol="features")
     weights = None
     for _ in range(rounds):
-        scaled = rows.join(scales.where("scale > 0"), "zone").select(array_to_vector("x").alias("features"), (F.col("load_mw") / F.col("scale")).alias("ratio"))
+        scaled = readings.join(F.broadcast(scales.where("scale > 0")), "zone").select(array_to_vector(_features()).alias("features"), (F.col("load_mw") / F.col("scale")).alias("ratio"))
         weights = F.array(*[F.lit(float(w)) for w in solver.fit(scaled).coefficients])
-        sums = rows.groupBy("zone").agg(F.avg("load_mw").alias("mean"), F.avg(_shape(weights, F.col("x"))).alias("shape"))
+        sums = readings.select("zone", "load_mw", _features().alias("x")).groupBy("zone").agg(F.avg("load_mw").alias("mean"), F.avg(_shape(weights, F.col("x"))).alias("shape"))
         fits = (F.col("mean") > 0) & (F.col("shape") > 0.1)
-        scales = sums.select("zone", F.when(fits, F.col("mean") / F.col("shape")).otherwise(F.col("mean")).alias("scale"))
+        scales = stored(sums.select("zone", F.when(fits, F.col("mean") / F.col("shape")).otherwise(F.col("mean")).alias("scale")), "scales")
     other = scales.agg(F.lit(None).cast("string").alias("zone"), F.avg("scale").alias("scale"))
     return scales.unionByName(other).withColumn("weights", weights)
 
@@ -74,5 +76,5 @@ def predict_load(hours: DataFrame, model: DataFrame) -> DataFrame:
     other = model.where("zone IS NULL").first()
     scale = F.coalesce("_scale", F.lit(other["scale"]))
     weights = F.array(*[F.lit(w) for w in other["weights"]])
-    rows = hours.join(model.select("zone", F.col("scale").alias("_scale")), "zone", "left")
+    rows = hours.join(F.broadcast(model.select("zone", F.col("scale").alias("_scale"))), "zone", "left")
     return rows.withColumn("pred_mw", scale * _shape(weights, _features())).drop("_scale")
