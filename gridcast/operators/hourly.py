@@ -175,10 +175,12 @@ def temperature_response(load: DataFrame, mild: float = 18.0) -> DataFrame:
     Least squares over the rows of ``load`` with a ``temp``: ``base_mw`` plus ``heating_mw`` for
     each degree below ``mild`` and ``cooling_mw`` for each above. All three are null unless there
     are three different temperatures, one on each side. ``readings`` counts the rows. The fit
-    needs only means and covariances, which Spark combines before and after the shuffle.
+    needs only means and covariances. Readings are dealt out before these are summed: a zone
+    has few at one hour in any task, and the sums take many times the room of a reading.
     """
-    rows = load.where(F.col("temp").isNotNull()).select(
-        "zone", F.hour("timestamp").alias("hour"), "temp", F.col("load_mw").alias("y"),
+    dealt = load.where(F.col("temp").isNotNull()).select("zone", F.hour("timestamp").alias("hour"), "temp", F.col("load_mw").alias("y")).repartition("zone", "hour")
+    rows = dealt.select(
+        "*",
         F.greatest(F.lit(mild) - F.col("temp"), F.lit(0.0)).alias("cold"), F.greatest(F.col("temp") - mild, F.lit(0.0)).alias("heat"))
     pairs = {"cc": ("cold", "cold"), "hh": ("heat", "heat"), "ch": ("cold", "heat"), "cy": ("cold", "y"), "hy": ("heat", "y")}
     sums = rows.groupBy("zone", "hour").agg(
