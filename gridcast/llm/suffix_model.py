@@ -1,23 +1,25 @@
 """How probable texts are to a language model: a probabilistic suffix tree over words.
 
 A state of the tree is a run of words; the longest one that ends where a word begins decides
-how probable that word is. A run becomes a state if it is frequent and what follows it differs
-enough from what follows its shorter suffix. Each state's distribution is smoothed with that
-of its suffix, down to the smoothed frequencies of single words.
-
-The frequent words and runs are a bounded table, since no more than 1 / s runs can each make
-up a share s of all. Every task gets that table. The counts of all other words stay distributed
-and are joined with the words of the texts.
+how probable that word is. A run becomes a state if it is followed by some word more than once
+and what follows it differs enough from what follows its shorter suffix. Each state's
+distribution is smoothed with that of its suffix, down to the smoothed frequencies of single words.
+
+The tree is a distributed table: each run has the log probability that it adds to a text at
+every place where it stands, so a text is scored by a join with its runs. Only frequent runs
+go to every task, which keeps them out of the join. They are a bounded table, since no more
+than 1 / s runs of a length can each make up a share s of all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -28,6 +30,8 @@ from gridcast.sources.tables import read_table
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, as a word of its own
 _SALT = np.uint64(0x9E3779B97F4A7C15)
 DISCOUNT = 0.5  # taken from each count of a state, for its suffix
+MAP_BITS = 27  # of a key, by which most keys that a table lacks are told
+TURN = 7  # bits by which the key of a run turns when a word is added
 
 
 def words_and_ends(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -36,6 +40,21 @@ def words_and_ends(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hash, words.first[1:], END), words.first[:-1] + np.arange(len(words.first) - 1)
 
 
+def run_keys(hashes: np.ndarray, starts: np.ndarray, longest: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Keys of the runs of 1 to ``longest`` words that end at each word, and each word's place in its text."""
+    keys = [hashes]
+    for _ in range(longest - 1):
+        before = np.append(np.uint64(0), keys[-1][:-1])
+        keys.append((before << np.uint64(TURN) | before >> np.uint64(64 - TURN)) ^ hashes)
+    size = np.diff(starts, append=len(hashes))
+    return keys, np.arange(len(hashes)) - np.repeat(starts, size)
+
+
+def _longer(run: str, word: str) -> Column:
+    """Key of a run with one more word, as in ``run_keys``."""
+    return F.shiftleft(run, TURN).bitwiseOR(F.shiftrightunsigned(run, 64 - TURN)).bitwiseXOR(F.col(word))
+
+
 class Finder:
     """Places of 64-bit hashes in a sorted array of them."""
 
@@ -54,165 +73,116 @@ class Finder:
         return np.where((self.hashes[at] == hashes) & (at < len(self.hashes) - 1), at, -1)
 
 
-def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return context.astype(np.int64) << 32 | word
+class KeyMap:
+    """Tells most keys that a table doesn't have, in bounded memory; never one that it has."""
 
+    def __init__(self, keys: DataFrame) -> None:
+        slot = F.shiftrightunsigned("key", 64 - MAP_BITS)
+        bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - MAP_BITS}) & 63 as int))")
+        rows = keys.groupBy(F.shiftright(slot, 6).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        self.bits = np.zeros(1 << (MAP_BITS - 6), np.uint64)
+        self.bits[rows.column("at").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
 
-def _after(found: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """What was found at the place before each, nothing where a text starts."""
-    out = np.concatenate([[-1], found[:-1]])
-    out[starts] = -1
-    return out
+    def maybe(self, keys: np.ndarray) -> np.ndarray:
+        slots = keys >> np.uint64(64 - MAP_BITS)
+        return (self.bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 @dataclass
-class Tokens:
-    """Words and ends of texts laid end to end, with what a model knows about each.
-
-    ``word`` is the place among frequent words, -1 for others. ``passed`` has, for each length,
-    the context before each word and its continuation by that word; ``context`` the longest
-    contexts, whose continuations aren't known yet.
-    """
-
-    hashes: np.ndarray
-    starts: np.ndarray
-    word: np.ndarray
-    passed: list[tuple[np.ndarray, np.ndarray]]
-    context: np.ndarray
-
-
-@dataclass
-class Continuations:
-    """Frequent words after the contexts of one length; each makes a context that is one word longer.
+class SuffixModel:
+    """Totals of the training words, and what each word and run adds to a text.
 
-    ``suffix`` is the place of the same run without its first word, among the runs of one word less.
+    ``table`` has ``key``, ``seen`` (a word's count, 0 for what a run adds), ``adds`` (log10) and
+    ``n``, how often the run occurs. A key may have several rows, which add up.
     """
 
-    finder: Finder
-    context: np.ndarray
-    word: np.ndarray
-    count: np.ndarray
-    suffix: np.ndarray
-    state: np.ndarray = field(default_factory=lambda: np.zeros(0, bool))  # by context
-    rest: np.ndarray = field(default_factory=lambda: np.zeros(0))  # by context: log10 of what is left to its suffix
-    log10: np.ndarray = field(default_factory=lambda: np.zeros(0))
-
-    def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        out = np.full(len(word), -1)
-        both = np.flatnonzero((context >= 0) & (word >= 0))
-        out[both] = self.finder.find(mix(_pair(context[both], word[both]).view(np.uint64)))
-        return out
-
-
-@dataclass
-class SuffixModel:
-    """Totals of the training words, the frequent ones with their counts, and what follows them."""
-
     tokens: int
     distinct: int
-    words: Finder
-    counts: np.ndarray
-    levels: list[Continuations] = field(default_factory=list)
+    longest: int
+    least: int  # occurrences that make a run frequent
+    table: DataFrame
 
-    def __post_init__(self) -> None:
-        frequency = (self.counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
-        self.log10_counted = np.append(np.log10(frequency), 0.0)  # the last one is for all other words
+    @property
+    def unseen(self) -> float:
+        """Log10 probability of a word that wasn't seen."""
+        return float(np.log10(0.5 / (self.tokens + 0.5 * (self.distinct + 1))))
+
+
+def _total(rows: DataFrame, schema: str, count) -> DataFrame:
+    """Sums of what ``count`` makes of each run of texts: its arrays are keys and, last, numbers to add up."""
+    *keys, n = [c.split()[0] for c in schema.split(", ")]
 
-    def walk(self, texts: Texts) -> Tokens:
-        """The texts' words and ends, their places among frequent words, and every context's continuation."""
-        hashes, starts = words_and_ends(texts)
-        word = self.words.find(hashes)
-        context, passed = _after(word, starts), []
-        for level in self.levels:
-            found = level.find(context, word)
-            passed.append((context, found))
-            context = _after(found, starts)
-        return Tokens(hashes, starts, word, passed, context)
-
-    def fit(self, least_gain: float) -> None:
-        """Smooth all distributions and keep as states the contexts that gain enough, with their suffixes.
-
-        The gain is how much more probable (as a natural logarithm) the training words after a
-        context are by its own distribution than by its suffix's: its count times the divergence.
-        """
-        shorter, size = 10 ** self.log10_counted, self.counts
-        gains = []
-        for level in self.levels:
-            total = size[level.context]
-            own = (level.count - DISCOUNT) / total
-            rest = 1 - np.bincount(level.context, own, len(size))
-            before = shorter[level.suffix]
-            p = own + rest[level.context] * before
-            gain = np.bincount(level.context, level.count * np.log(p / before), len(size))
-            gain += (size - np.bincount(level.context, level.count, len(size))) * np.log(rest)
-            gains.append(gain)
-            level.rest, level.log10 = np.log10(rest), np.log10(p)
-            shorter, size = p, level.count
-        suffixes = np.zeros(0, int)
-        for i in reversed(range(len(self.levels))):
-            self.levels[i].state = gains[i] >= least_gain
-            self.levels[i].state[suffixes] = True  # a state's suffix is a state too
-            if i:
-                suffixes = self.levels[i - 1].suffix[self.levels[i].state]
-
-    def log10_words(self, tokens: Tokens) -> np.ndarray:
-        """Log10 probability of each word; where it is not a frequent one, without its own frequency."""
-        out = self.log10_counted[tokens.word]
-        for level, (context, found) in zip(self.levels, tokens.passed):
-            at = np.flatnonzero(context >= 0)
-            at = at[level.state[context[at]]]
-            known = found[at] >= 0
-            out[at[~known]] += level.rest[context[at[~known]]]
-            out[at[known]] = level.log10[found[at[known]]]
-        return out
-
-
-def _total(rows: DataFrame, count) -> DataFrame:
-    """Sums of what ``count`` makes of each run of texts: (key, n) arrays, added up by key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in slices(batch):
-                key, n = np.unique(count(texts), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in count(texts)], names=[*keys, n])
+
+    return rows.select("text").mapInArrow(run, schema).groupBy(*keys).agg(F.sum(n).alias(n))
+
 
-    return rows.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def _continuations(docs: DataFrame, length: int, known: KeyMap) -> DataFrame:
+    """Contexts of ``length`` words and the words that follow them twice or more: ``context``, ``word``, ``n``.
 
+    ``known`` has the runs of ``length`` words that occur twice; no others can be part of one that does.
+    """
+    def pairs(texts: Texts) -> tuple[np.ndarray, ...]:
+        hashes, starts = words_and_ends(texts)
+        keys, place = run_keys(hashes, starts, length + 1)
+        maybe = known.maybe(keys[-2])
+        at = np.flatnonzero(place >= length)
+        at = at[maybe[at] & maybe[at - 1]]
+        _, first, n = np.unique(keys[-1][at], return_index=True, return_counts=True)
+        return keys[-2][at[first] - 1], hashes[at[first]], n
 
-def _frequent(counts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    rows = counts.where(F.col("n") >= least).toPandas()
-    return rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+    return _total(docs, "context long, word long, n long", pairs).where("n > 1")
 
 
-def learn_suffix_model(docs: DataFrame, longest: int = 3, least_share: float = 2 ** -18, least_gain: float = 5.0) -> tuple[SuffixModel, DataFrame]:
-    """A model of the texts of ``docs``, and the stored counts of all their words (``key``, ``n``).
+def learn_suffix_model(docs: DataFrame, longest: int = 3, least_share: float = 2 ** -18, least_gain: float = 5.0) -> SuffixModel:
+    """A model of the texts of ``docs``.
 
-    Every word of every text counts. Contexts have up to ``longest`` words. A word or run is
-    frequent if it makes up ``least_share`` of all words and occurs twice, so each length has at
-    most 1 / ``least_share`` of them, which is all that comes to the driver. ``least_gain`` is
-    what a context must gain in log-likelihood to become a state.
+    Every word of every text counts, and so does every run that occurs twice. Contexts have up
+    to ``longest`` words. ``least_gain`` is what a context must gain to become a state: how much
+    more probable (as a natural logarithm) the training words after it are by its own
+    distribution than by its suffix's. Words and runs that make up ``least_share`` of all words
+    go to every task when texts are scored; the scores don't depend on it.
     """
-    counts = stored(_total(docs, lambda texts: words_and_ends(texts)[0]), "word-counts")
+    def single(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(words_and_ends(texts)[0], return_counts=True)
+
+    counts = stored(_total(docs, "key long, n long", single), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(2, int(np.ceil(tokens * least_share)))
-    key, n = _frequent(counts, least)
-    order = np.argsort(key.view(np.uint64))
-    model = SuffixModel(tokens, distinct, Finder(key.view(np.uint64)[order]), n[order])
-    for _ in range(longest):
-        def pairs(texts: Texts) -> np.ndarray:
-            found = model.walk(texts)
-            both = (found.context >= 0) & (found.word >= 0)
-            return _pair(found.context[both], found.word[both])
-
-        key, n = _frequent(_total(docs, pairs), least)
-        if not len(key):
+    shorter = counts.where("n > 1").select("key", "n", ((F.col("n") + 0.5) / (tokens + 0.5 * (distinct + 1))).alias("p"), F.lit(0).cast("long").alias("suffix"))
+    levels = []
+    for length in range(1, longest + 1):
+        known = KeyMap(shorter)
+        if not known.bits.any():
             break
-        hashes = mix(key.view(np.uint64))
-        order = np.argsort(hashes)
-        context, word = key[order] >> 32, key[order] & 0xFFFFFFFF
-        suffix = model.levels[-1].find(model.levels[-1].suffix[context], word) if model.levels else word
-        model.levels.append(Continuations(Finder(hashes[order]), context, word, n[order], suffix))
-    model.fit(least_gain)
-    return model, counts
+        found = stored(_continuations(docs, length, known), "continuations")
+        sizes = shorter.select(F.col("key").alias("context"), F.col("n").alias("size"), F.col("suffix").alias("context_suffix"))
+        contexts = stored(found.groupBy("context").agg(F.sum("n").alias("known"), F.count("*").alias("words")).join(sizes, "context").select(
+            "context", "context_suffix", "size", "known", (1 - (F.col("known") - DISCOUNT * F.col("words")) / F.col("size")).alias("rest")), "contexts")
+        suffix = _longer("context_suffix", "word") if length > 1 else F.col("word")
+        runs = found.join(contexts, "context").select("context", "n", "size", "rest", _longer("context", "word").alias("key"), suffix.alias("suffix"))
+        p = (F.col("n") - DISCOUNT) / F.col("size") + F.col("rest") * F.col("before")
+        kept = ["key", "context", "n", F.log10(p / F.col("before")).alias("more"), *(["suffix", p.alias("p")] if length < longest else [])]
+        shorter = stored(runs.join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("before")), "suffix").select(*kept), "runs")
+        levels.append((contexts, shorter))
+    adds, needed = [], None
+    for contexts, runs in reversed(levels):
+        gain = F.col("more") * float(np.log(10)) + (F.col("size") - F.col("known")) * F.log("rest")
+        states = runs.groupBy("context").agg(F.sum(F.col("n") * F.col("more")).alias("more")).join(contexts, "context").where(gain >= least_gain).select("context")
+        if needed is not None:  # a state's suffix is a state too
+            states = states.union(needed).distinct()
+        states = stored(contexts.join(states, "context").select("context", "context_suffix", "size", F.log10("rest").alias("rest")), "states")
+        needed = states.select(F.col("context_suffix").alias("context"))
+        # Where a state stands, its suffix gets what is left; where a known word follows, that word's probability counts instead.
+        adds.append(states.select(F.col("context").alias("key"), F.col("rest").alias("adds"), F.col("size").alias("n")))
+        adds.append(runs.join(states.select("context", "rest"), "context").select("key", (F.col("more") - F.col("rest")).alias("adds"), "n"))
+    table = counts.select("key", F.col("n").alias("seen"), F.log10((F.col("n") + 0.5) / 0.5).alias("adds"), "n")
+    if adds:
+        added = stored(reduce(DataFrame.union, adds), "added")
+        table = table.union(added.select("key", F.lit(0).cast("long"), "adds", "n"))
+    return SuffixModel(tokens, distinct, longest, max(2, int(np.ceil(tokens * least_share))), table)
 
 
 def score_texts(docs: DataFrame, learn_from=None, **settings) -> DataFrame:
@@ -225,38 +195,60 @@ def score_texts(docs: DataFrame, learn_from=None, **settings) -> DataFrame:
     its end only. Repeated rows are scored alike. With nothing to learn from, every word has
     probability 1. Other columns are ignored. ``settings`` go to ``learn_suffix_model``.
     """
-    model, counts = learn_suffix_model(docs if learn_from is None else docs.where(learn_from), **settings)
+    model = learn_suffix_model(docs if learn_from is None else docs.where(learn_from), **settings)
+    unseen, longest, tokens = model.unseen, model.longest, model.tokens
+    often = model.table.where(F.col("n") >= model.least).groupBy("key").agg(
+        F.sum("seen").alias("seen"), F.sum(F.when(F.col("seen") > 0, F.col("adds")).otherwise(0.0)).alias("base"), F.sum("adds").alias("adds")).toArrow()
+    hashes = often.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    frequent = Finder(hashes[order])
+    # The last value is for all keys that aren't frequent.
+    seen, base, adds = (np.append(often.column(c).to_numpy()[order], 0) for c in ("seen", "base", "adds"))
+    others = model.table.where(F.col("n") < model.least)
+    known = KeyMap(others)
     identity = [StructField("place", LongType()), docs.schema["doc_id"]]
-    schema = StructType(identity + StructType.fromDDL("key long, n long, n_tokens long, n_known long, base double, score double").fields)
+    schema = StructType(identity + StructType.fromDDL("key long, times long, n_tokens long, n_known long, base double, score double").fields)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row of sums for each text, and a row for each of its other words, whose count is still to be joined."""
+        """A row of sums for each text, and a row for each of its other words and runs, whose worth is still to be joined."""
         for batch in batches:
             for rows, texts in slices(batch):
-                rows, tokens = rows.select(["place", "doc_id"]), model.walk(texts)
-                size = np.diff(tokens.starts, append=len(tokens.hashes))
+                rows, (hashes, starts) = rows.select(["place", "doc_id"]), words_and_ends(texts)
+                keys, place = run_keys(hashes, starts, longest + 1)
+                size = np.diff(starts, append=len(hashes))
                 text = np.repeat(np.arange(len(size)), size)
-                total = lambda values: np.bincount(text, values, len(size))
+                n_known, sums, asked = np.zeros(len(size)), np.outer([1, 1], size * unseen), []
+                for length, key in enumerate(keys):
+                    at = np.flatnonzero(place >= length)
+                    found = frequent.find(key[at])
+                    for total, values in ((n_known, seen > 0), (sums[0], base), (sums[1], adds)):
+                        if length == 0 or values is adds:
+                            total += np.bincount(text[at], values[found], len(size))
+                    at = at[found < 0]
+                    asked.append((text[at], key[at]))
                 # Rows of sums get a key each, so that none gathers many of them.
                 key = mix(rows.column("place").to_numpy().astype(np.uint64))
-                sums = [size, total(tokens.word >= 0).astype(np.int64), total(model.log10_counted[tokens.word]), total(model.log10_words(tokens))]
-                yield _batch(rows, key, np.zeros(len(size), np.int64), sums)
-                other = np.flatnonzero(tokens.word < 0)
-                _, at, n = np.unique(tokens.hashes[other] + text[other].astype(np.uint64) * _SALT, return_index=True, return_counts=True)
+                yield _batch(rows, key, np.zeros(len(size), np.int64), [size, n_known.astype(np.int64), *sums])
+                of, key = (np.concatenate(x) for x in zip(*asked))
+                some = np.flatnonzero(known.maybe(key))
+                of, key = of[some], key[some]
+                _, at, n = np.unique(key + of.astype(np.uint64) * _SALT, return_index=True, return_counts=True)
                 nothing = np.zeros(len(n), np.int64)
-                yield _batch(rows.take(pa.array(text[other[at]])), tokens.hashes[other[at]], n, [nothing, nothing, nothing.astype(float), nothing.astype(float)])
+                yield _batch(rows.take(pa.array(of[at])), key[at], n, [nothing, nothing, nothing.astype(float), nothing.astype(float)])
 
     def _batch(rows: pa.RecordBatch, key: np.ndarray, n: np.ndarray, sums: list[np.ndarray]) -> pa.RecordBatch:
         columns = [rows.column("place"), rows.column("doc_id"), *map(pa.array, (key.view(np.int64), n, *sums))]
         return pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     asked = docs.select(F.monotonically_increasing_id().alias("place"), "doc_id", "text").mapInArrow(ask, schema)
-    joined = asked.join(counts.withColumnRenamed("n", "seen"), "key", "left")
-    seen = F.coalesce("seen", F.lit(0))
-    log10 = F.col("n") * F.log10((seen + 0.5) / F.lit(model.tokens + 0.5 * (model.distinct + 1)))
+    # A key with several rows repeats what asked for it, which has no sums of its own.
+    joined = asked.join(others.select("key", "seen", "adds"), "key", "left")
+    worth = F.coalesce(F.col("times") * F.col("adds"), F.lit(0.0))
+    word = F.col("seen") > 0
     return joined.groupBy("place", "doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(seen > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"), F.sum(F.col("base") + log10).alias("base_score"), F.sum(F.col("score") + log10).alias("score")).drop("place")
+        F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(word, F.col("times")).otherwise(0)).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"), F.sum(F.col("base") + F.when(word, worth).otherwise(0.0)).alias("base_score"),
+        F.sum(F.col("score") + worth).alias("score")).drop("place")
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

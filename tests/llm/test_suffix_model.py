@@ -75,6 +75,15 @@ def test_equals_plain_tree(make, longest, least_gain):
         assert (r.base_score, r.score) == pytest.approx((base, score), rel=1e-9)
 
 
+def test_runs_of_any_share_become_states(make):
+    """Words and runs that make up less than a tenth of the text count as much as frequent ones."""
+    texts = phrases(make, 80)
+    want, _, states = plain_scores(texts, texts, 3, 5.0)
+    assert {len(s) for s in states} == {1, 2, 3}
+    for r in score_texts(make.docs(texts), least_share=0.1).collect():
+        assert (r.base_score, r.score) == pytest.approx(want[texts[r.doc_id]][2:], rel=1e-9)
+
+
 def test_held_out_texts_are_more_probable_than_by_words_alone(make, tmp):
     make.docs(phrases(make, 400)).write.parquet(f"{tmp}/documents.parquet")
     found = score_documents(make.spark, tmp).collect()
