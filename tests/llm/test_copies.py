@@ -110,6 +110,16 @@ def test_holders_of_a_part_do_not_hide_a_passage(make):
     assert {(r.doc_id, r.other_id) for r in shared_passages(make.docs([" ".join(t) for t in texts])).collect()} == want
 
 
+def test_part_of_a_passage_hides_no_copies_of_it(make):
+    """Made-up texts of which the first of each three has all but one word of what the others share."""
+    texts = []
+    for _ in range(40):
+        p = make.words(50)
+        texts += [make.text(20) + " " + " ".join(p[:49]) + " x", make.text(30) + " y " + " ".join(p) + " y", make.text(10) + " z " + " ".join(p) + " z"]
+    found = {(r.doc_id, r.other_id) for r in shared_passages(make.docs(texts)).collect()}
+    assert {(3 * k + 2, 3 * k + 1) for k in range(40)} <= found
+
+
 def test_texts_that_repeat_themselves_share_passages(make):
     loop = make.words(30)
     docs = make.table([(1, " ".join(loop * 4)), (2, " ".join(loop * 4)), (2, " ".join(loop * 4)), (None, " ".join(loop * 4))])
