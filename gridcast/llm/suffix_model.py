@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from gridcast.llm.stored import stored
+from gridcast.llm.stored import Steps
 from gridcast.llm.words import FOLDED, Texts, mix, slices
 from gridcast.sources.tables import read_table
 
@@ -32,6 +32,7 @@ _SALT = np.uint64(0x9E3779B97F4A7C15)
 DISCOUNT = 0.5  # taken from each count of a state, for its suffix
 MAP_BITS = 27  # of a key, by which most keys that a table lacks are told
 TURN = 7  # bits by which the key of a run turns when a word is added
+SHARES = 3  # of the texts, scored one after the other so that their words don't fill the disk at once
 
 
 def words_and_ends(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -55,6 +56,11 @@ def _longer(run: str, word: str) -> Column:
     return F.shiftleft(run, TURN).bitwiseOR(F.shiftrightunsigned(run, 64 - TURN)).bitwiseXOR(F.col(word))
 
 
+def _base(seen: str) -> Column:
+    """What a word seen that often adds to a text by its frequency alone; nothing if it wasn't."""
+    return F.log10((F.col(seen) + 0.5) / 0.5)
+
+
 class Finder:
     """Places of 64-bit hashes in a sorted array of them."""
 
@@ -92,8 +98,8 @@ class KeyMap:
 class SuffixModel:
     """Totals of the training words, and what each word and run adds to a text.
 
-    ``table`` has ``key``, ``seen`` (a word's count, 0 for what a run adds), ``adds`` (log10) and
-    ``n``, how often the run occurs. A key may have several rows, which add up.
+    ``table`` has a row for each ``key``: ``seen`` (a word's count, 0 for longer runs), ``adds``
+    (log10) and ``n``, how often the run occurs.
     """
 
     tokens: int
@@ -137,19 +143,20 @@ def _continuations(docs: DataFrame, length: int, known: KeyMap) -> DataFrame:
     return _total(docs, "context long, word long, n long", pairs).where("n > 1")
 
 
-def learn_suffix_model(docs: DataFrame, longest: int = 3, least_share: float = 2 ** -18, least_gain: float = 5.0) -> SuffixModel:
+def learn_suffix_model(docs: DataFrame, steps: Steps, longest: int = 3, least_share: float = 2 ** -18, least_gain: float = 5.0) -> SuffixModel:
     """A model of the texts of ``docs``.
 
     Every word of every text counts, and so does every run that occurs twice. Contexts have up
     to ``longest`` words. ``least_gain`` is what a context must gain to become a state: how much
     more probable (as a natural logarithm) the training words after it are by its own
     distribution than by its suffix's. Words and runs that make up ``least_share`` of all words
-    go to every task when texts are scored; the scores don't depend on it.
+    go to every task when texts are scored; the scores don't depend on it. Of what ``steps``
+    stores here, only the model's table, ``suffix-tree``, stays.
     """
     def single(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(words_and_ends(texts)[0], return_counts=True)
 
-    counts = stored(_total(docs, "key long, n long", single), "word-counts")
+    counts = steps.store(_total(docs, "key long, n long", single), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     shorter = counts.where("n > 1").select("key", "n", ((F.col("n") + 0.5) / (tokens + 0.5 * (distinct + 1))).alias("p"), F.lit(0).cast("long").alias("suffix"))
     levels = []
@@ -157,31 +164,33 @@ def learn_suffix_model(docs: DataFrame, longest: int = 3, least_share: float = 2
         known = KeyMap(shorter)
         if not known.bits.any():
             break
-        found = stored(_continuations(docs, length, known), "continuations")
+        found = steps.store(_continuations(docs, length, known), "continuations")
         sizes = shorter.select(F.col("key").alias("context"), F.col("n").alias("size"), F.col("suffix").alias("context_suffix"))
-        contexts = stored(found.groupBy("context").agg(F.sum("n").alias("known"), F.count("*").alias("words")).join(sizes, "context").select(
-            "context", "context_suffix", "size", "known", (1 - (F.col("known") - DISCOUNT * F.col("words")) / F.col("size")).alias("rest")), "contexts")
+        contexts = steps.store(found.groupBy("context").agg(F.sum("n").alias("known"), F.count("*").alias("words")).join(sizes, "context").select(
+            "context", "context_suffix", "size", "known", (1 - (F.col("known") - DISCOUNT * F.col("words")) / F.col("size")).alias("rest")), f"contexts-{length}")
         suffix = _longer("context_suffix", "word") if length > 1 else F.col("word")
         runs = found.join(contexts, "context").select("context", "n", "size", "rest", _longer("context", "word").alias("key"), suffix.alias("suffix"))
         p = (F.col("n") - DISCOUNT) / F.col("size") + F.col("rest") * F.col("before")
         kept = ["key", "context", "n", F.log10(p / F.col("before")).alias("more"), *(["suffix", p.alias("p")] if length < longest else [])]
-        shorter = stored(runs.join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("before")), "suffix").select(*kept), "runs")
+        shorter = steps.store(runs.join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("before")), "suffix").select(*kept), f"runs-{length}")
+        steps.drop("continuations")
         levels.append((contexts, shorter))
-    adds, needed = [], None
-    for contexts, runs in reversed(levels):
+    rows, needed = [counts.select("key", F.col("n").alias("seen"), _base("n").alias("adds"), "n")], None
+    for length, (contexts, runs) in reversed(list(enumerate(levels, 1))):
         gain = F.col("more") * float(np.log(10)) + (F.col("size") - F.col("known")) * F.log("rest")
         states = runs.groupBy("context").agg(F.sum(F.col("n") * F.col("more")).alias("more")).join(contexts, "context").where(gain >= least_gain).select("context")
         if needed is not None:  # a state's suffix is a state too
             states = states.union(needed).distinct()
-        states = stored(contexts.join(states, "context").select("context", "context_suffix", "size", F.log10("rest").alias("rest")), "states")
+        states = steps.store(contexts.join(states, "context").select("context", "context_suffix", "size", F.log10("rest").alias("rest")), f"states-{length}")
         needed = states.select(F.col("context_suffix").alias("context"))
         # Where a state stands, its suffix gets what is left; where a known word follows, that word's probability counts instead.
-        adds.append(states.select(F.col("context").alias("key"), F.col("rest").alias("adds"), F.col("size").alias("n")))
-        adds.append(runs.join(states.select("context", "rest"), "context").select("key", (F.col("more") - F.col("rest")).alias("adds"), "n"))
-    table = counts.select("key", F.col("n").alias("seen"), F.log10((F.col("n") + 0.5) / 0.5).alias("adds"), "n")
-    if adds:
-        added = stored(reduce(DataFrame.union, adds), "added")
-        table = table.union(added.select("key", F.lit(0).cast("long"), "adds", "n"))
+        known = runs.join(states.select("context", "rest"), "context").select("key", (F.col("more") - F.col("rest")).alias("adds"), "n")
+        added = steps.store(known.union(states.select("context", "rest", "size")), f"added-{length}")
+        rows.append(added.select("key", F.lit(0).cast("long"), "adds", "n"))
+        steps.drop(f"contexts-{length}", f"runs-{length}")
+    table = reduce(DataFrame.union, rows).groupBy("key").agg(F.max("seen").alias("seen"), F.sum("adds").alias("adds"), F.max("n").alias("n"))
+    table = steps.store(table, "suffix-tree")
+    steps.drop(*steps.paths.keys() - {"suffix-tree"})
     return SuffixModel(tokens, distinct, longest, max(2, int(np.ceil(tokens * least_share))), table)
 
 
@@ -195,10 +204,15 @@ def score_texts(docs: DataFrame, learn_from=None, **settings) -> DataFrame:
     its end only. Repeated rows are scored alike. With nothing to learn from, every word has
     probability 1. Other columns are ignored. ``settings`` go to ``learn_suffix_model``.
     """
-    model = learn_suffix_model(docs if learn_from is None else docs.where(learn_from), **settings)
+    with Steps(docs.sparkSession) as steps:
+        model = learn_suffix_model(docs if learn_from is None else docs.where(learn_from), steps, **settings)
+        return _scores(docs, model, steps)
+
+
+def _scores(docs: DataFrame, model: SuffixModel, steps: Steps) -> DataFrame:
+    """What ``score_texts`` returns, by a learned model, whose table is dropped afterwards."""
     unseen, longest, tokens = model.unseen, model.longest, model.tokens
-    often = model.table.where(F.col("n") >= model.least).groupBy("key").agg(
-        F.sum("seen").alias("seen"), F.sum(F.when(F.col("seen") > 0, F.col("adds")).otherwise(0.0)).alias("base"), F.sum("adds").alias("adds")).toArrow()
+    often = model.table.where(F.col("n") >= model.least).select("key", "seen", _base("seen").alias("base"), "adds").toArrow()
     hashes = often.column("key").to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     frequent = Finder(hashes[order])
@@ -240,15 +254,18 @@ def score_texts(docs: DataFrame, learn_from=None, **settings) -> DataFrame:
         columns = [rows.column("place"), rows.column("doc_id"), *map(pa.array, (key.view(np.int64), n, *sums))]
         return pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    asked = docs.select(F.monotonically_increasing_id().alias("place"), "doc_id", "text").mapInArrow(ask, schema)
-    # A key with several rows repeats what asked for it, which has no sums of its own.
-    joined = asked.join(others.select("key", "seen", "adds"), "key", "left")
-    worth = F.coalesce(F.col("times") * F.col("adds"), F.lit(0.0))
-    word = F.col("seen") > 0
-    return joined.groupBy("place", "doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(word, F.col("times")).otherwise(0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), F.sum(F.col("base") + F.when(word, worth).otherwise(0.0)).alias("base_score"),
-        F.sum(F.col("score") + worth).alias("score")).drop("place")
+    times = F.col("times")
+    scores = []
+    for share in range(SHARES):
+        some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)) == share)
+        asked = some.select(F.monotonically_increasing_id().alias("place"), "doc_id", "text").mapInArrow(ask, schema)
+        sums = asked.join(others.select("key", "seen", "adds"), "key", "left").groupBy("place", "doc_id").agg(
+            F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(F.col("seen") > 0, times).otherwise(0)).alias("n_known"),
+            F.lit(tokens).cast("long").alias("train_tokens"), F.sum(F.col("base") + F.coalesce(times * _base("seen"), F.lit(0.0))).alias("base_score"),
+            F.sum(F.col("score") + F.coalesce(times * F.col("adds"), F.lit(0.0))).alias("score"))
+        scores.append(steps.store(sums.drop("place"), f"scores-{share}"))
+    steps.drop("suffix-tree")
+    return reduce(DataFrame.union, scores)
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

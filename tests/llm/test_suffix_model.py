@@ -4,10 +4,13 @@ import math
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
+from gridcast.llm.stored import FREE_SHUFFLES
 from gridcast.llm.suffix_model import DISCOUNT, score_documents, score_texts
+from gridcast.sources.tables import shared_dir
 
 END = None
 
@@ -100,3 +103,15 @@ def test_odd_rows(make):
     assert sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens) for r in found.collect()) == [(0, 1, 1, 10), (0, 3, 3, 10), (1, 3, 3, 10), (1, 3, 3, 10)]
     assert score_texts(table.where("false")).count() == 0
     assert {(r.n_known, r.score) for r in score_texts(table, "false").collect()} == {(0, 0.0)}  # nothing learned
+
+
+def test_only_scores_stay_on_disk(make):
+    """The model is many times larger than the scores, so its tables and shuffles go with it."""
+    rows_in = lambda folder: make.spark.read.parquet(str(folder)).count()
+    folders = lambda: set(Path(shared_dir(make.spark).removeprefix("file:"), "gridcast").glob("*"))
+    before, setting = folders(), make.spark.conf.get(FREE_SHUFFLES)
+    found = score_texts(make.docs(phrases(make, 200)))
+    left = {f.name.rsplit("-", 1)[0]: rows_in(f) for f in folders() - before}
+    assert sum(left.values()) == found.count() == 200
+    assert {name for name, rows in left.items() if rows} <= {name for name in left if name.startswith("scores")}
+    assert make.spark.conf.get(FREE_SHUFFLES) == setting
